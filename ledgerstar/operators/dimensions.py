@@ -25,14 +25,21 @@ def with_unknown_member(dim: DataFrame, values: Mapping[str, object]) -> DataFra
     return row.unionByName(dim)
 
 
+# Width of an id-numbering range on a row position: about a million rows per task.
+POSITION_RANGE = float(2 ** 20)
+# Width of an id-numbering range on a timestamp: 31 days, in seconds.
+DATE_RANGE = 31 * 86400.0
+
+
 def build_dimension(rows: DataFrame, key: str, attrs: Mapping[str, str], order: Sequence[str],
                     id_col: str, unknown: Mapping[str, object], key_out: str | None = None,
-                    existing: DataFrame | None = None) -> DataFrame:
+                    existing: DataFrame | None = None, range_width: float | None = POSITION_RANGE) -> DataFrame:
     """One member per non-null ``key`` with the attributes of its first row by ``order``.
 
     ``attrs`` maps source column to output name.  The unknown member takes id
     1; a real key equal to its code is that member.  Other members get ids
-    2, 3, ... in order of their first row.  With ``existing``, its members keep
+    2, 3, ... in order of their first row (``order`` leads with a row
+    position, numbered in ranges of ``range_width``).  With ``existing``, its members keep
     their ids and only new keys are numbered after its maximum id.
     """
     key_out = key_out or key
@@ -52,7 +59,8 @@ def build_dimension(rows: DataFrame, key: str, attrs: Mapping[str, str], order:
         start = int(start_row["m"] or UNKNOWN_ID) + 1
     flat = members.select(key_out, *[F.col(f"_first._o{i}").alias(f"_o{i}") for i in range(len(order))],
                           *[F.col(f"_row.{o}").alias(o) for o in attrs.values()])
-    ided = assign_ids(flat, [*[f"_o{i}" for i in range(len(order))], key_out], id_col, start=start)
+    ided = assign_ids(flat, [*[f"_o{i}" for i in range(len(order))], key_out], id_col, start=start,
+                      bucket_width=range_width)
     cols = [id_col, key_out, *attrs.values()]
     dim = ided.select(*cols)
     if existing is not None:
@@ -67,7 +75,7 @@ def date_dimension(rows: DataFrame, col: str, quarter: bool = False, id_col: str
     dates = (rows.select(F.col(col).cast("timestamp_ntz").alias(key_out))
              .where(F.col(key_out).isNotNull() & (F.col(key_out) != unknown_ts))
              .distinct())
-    ided = assign_ids(dates, [key_out], id_col, start=UNKNOWN_ID + 1)
+    ided = assign_ids(dates, [key_out], id_col, start=UNKNOWN_ID + 1, bucket_width=DATE_RANGE)
     spark = rows.sparkSession
     unknown_row = spark.range(1).select(F.lit(UNKNOWN_ID).cast("bigint").alias(id_col), unknown_ts.alias(key_out))
     dim = unknown_row.unionByName(ided.select(id_col, key_out))

@@ -56,47 +56,60 @@ def _bucket_expr(c: Column, bounds: list) -> Column:
     return expr.otherwise(F.lit(len(bounds)))
 
 
+def _lead_number(df: DataFrame, col: str) -> Column:
+    dtype = dict(df.dtypes)[col]
+    if dtype in ("timestamp_ntz", "date"):
+        # Seconds from the epoch on the wall clock: monotone, no time zone involved.
+        return F.expr(
+            f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', CAST(`{col}` AS TIMESTAMP_NTZ))"
+        ).cast("double")
+    if dtype == "timestamp":
+        return F.unix_micros(F.col(col)).cast("double")
+    return F.col(col).cast("double")
+
+
 def assign_ids(df: DataFrame, order: Sequence[str], id_col: str, start: int = 1,
-               buckets: int | None = None) -> DataFrame:
+               bucket_width: float | None = None, buckets: int | None = None) -> DataFrame:
     """Gapless ids ``start, start+1, ...`` following ``order`` (a total order over rows).
 
     A single global ``row_number`` would run in one task.  Instead the leading
-    order column (numeric or timestamp) is cut into ranges at approximate
-    quantiles computed once; rows are numbered within each range and shifted by
-    the row counts of the ranges before it.  The boundaries are literals in the
-    plan, so re-evaluation gives the same ids.
+    order column (numeric or timestamp) is cut into ranges; rows are numbered
+    within each range (one task per range) and shifted by the row counts of
+    the ranges before it, which come from a small table of one row per range.
+
+    With ``bucket_width`` the ranges have that fixed width on the leading
+    column and the plan stays lazy.  Otherwise boundaries are approximate
+    quantiles computed once (one small job).  Either way the ranges are
+    literals of the plan, so re-evaluation gives the same ids.
     """
     order = as_list(order)
-    spark = df.sparkSession
-    lead = F.col(order[0])
-    dtype = dict(df.dtypes)[order[0]]
-    if dtype in ("timestamp_ntz", "date"):
-        # Seconds from the epoch on the wall clock: monotone, no time zone involved.
-        lead_num = F.expr(
-            f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', CAST(`{order[0]}` AS TIMESTAMP_NTZ))"
-        ).cast("double")
-    elif dtype == "timestamp":
-        lead_num = F.unix_micros(lead).cast("double")
+    lead = _lead_number(df, order[0])
+    if bucket_width is not None:
+        bucket = F.coalesce(F.floor(lead / F.lit(float(bucket_width))).cast("bigint"),
+                            F.lit(-(2 ** 63)).cast("bigint"))
+        bucketed = df.withColumn("_bucket", bucket)
+        bounded = False
     else:
-        lead_num = lead.cast("double")
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = df.withColumn("_lead", lead_num)
-    bounds: list = []
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        found = staged.approxQuantile("_lead", probs, 0.001)
-        bounds = sorted(set(found))
-    bucketed = staged.withColumn("_bucket", _bucket_expr(F.col("_lead"), bounds)).drop("_lead")
+        if buckets is None:
+            buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        staged = df.withColumn("_lead", lead)
+        bounds: list = []
+        if buckets > 1:
+            found = staged.approxQuantile("_lead", [i / buckets for i in range(1, buckets)], 0.001)
+            bounds = sorted(set(found))
+        bucketed = staged.withColumn("_bucket", _bucket_expr(F.col("_lead"), bounds)).drop("_lead")
+        bounded = True
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # At most len(bounds)+1 rows: a bounded table, safe to number in one task and broadcast.
+    # One row per range: numbering them in one window partition is cheap.
     offsets = counts.select(
         "_bucket",
         F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
     )
+    if bounded:
+        offsets = broadcast_small(offsets)
     w = Window.partitionBy("_bucket").orderBy(*order)
-    numbered = bucketed.join(broadcast_small(offsets), "_bucket").withColumn(
+    numbered = bucketed.join(offsets, "_bucket").withColumn(
         id_col, (F.lit(start) + F.col("_offset") + F.row_number().over(w) - 1).cast("bigint"))
     return numbered.drop("_bucket", "_offset")
 
