@@ -55,11 +55,12 @@ def family_label(central, subfamily, mapping=FAMILY_LABEL_BACKFILL):
 
 
 def sales_wide_ordered(lines: DataFrame, articles: DataFrame, families: DataFrame,
-                       accounts: DataFrame, mapping=FAMILY_LABEL_BACKFILL) -> DataFrame:
+                       accounts: DataFrame, mapping=FAMILY_LABEL_BACKFILL, carry=()) -> DataFrame:
     """Sales wide rows plus the fan-out ordering columns and the backfill flag.
 
     ``lines`` are staged lines; joins are exact on untrimmed text and null
     keys never match.  ``families`` is a fixed reference table, broadcast.
+    ``carry`` names staged line columns passed through unchanged.
     """
     art = articles.select(F.col("ar_ref").alias("_a_ref"), F.col("fa_codefamille").alias("_a_fam"),
                           F.col("row_pos").alias("_article_pos"))
@@ -96,7 +97,7 @@ def sales_wide_ordered(lines: DataFrame, articles: DataFrame, families: DataFram
     cols = [(values[n] if n in values else F.lit(None)).cast(t).alias(n) for n, t in SALES_WIDE_COLUMNS]
     backfilled = own_label.isNull() & label.isNotNull()
     return joined.select(*cols, F.col("row_pos").alias("_line_pos"), "_article_pos", "_account_pos",
-                         backfilled.alias("_family_backfilled"))
+                         backfilled.alias("_family_backfilled"), *carry)
 
 
 def sales_wide(ordered: DataFrame) -> DataFrame:

@@ -92,7 +92,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file atomically (write then rename)."""
+    """Create or replace a small marker file: the content is written completely
+    to a side file first, then moved into place."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(path)
@@ -101,7 +102,10 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     stream = fs.create(tmp, True)
     stream.write(bytearray(text.encode("utf-8")))
     stream.close()
-    fs.rename(tmp, target)
+    if fs.exists(target):
+        fs.delete(target, False)
+    if not fs.rename(tmp, target):
+        raise OSError(f"could not move marker into place: {path}")
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
