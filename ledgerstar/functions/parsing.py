@@ -24,11 +24,15 @@ def parse_decimal(c, precision: int = 20, scale: int = 6) -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(f"decimal({precision},{scale})"))
 
 
+# A plain number whose value is whole: digits, then optionally '.' and zeros.
+WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0*)?$"
+
+
 def whole_number_text(c) -> Column:
     """Digits of a number text whose value is whole (``'4512.0'`` gives ``'4512'``), else null."""
-    d = parse_decimal(c, 38, 6)
-    whole = d.cast("decimal(38,0)")
-    return F.when(d.isNotNull() & (d == whole), whole.cast("string"))
+    t = trim_unicode(c)
+    integer = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1).try_cast("decimal(38,0)")
+    return F.when(t.rlike(WHOLE_NUMBER), integer.cast("string"))
 
 
 def parse_timestamp(c) -> Column:
