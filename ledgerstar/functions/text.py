@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 # Textual markers that extract dumps write for a missing value.
 BLANK_MARKERS = ("nan", "None")
 
+# Characters with the Unicode White_Space property: tab to carriage return,
+# space, next line, no-break space, ogham space mark, en quad to hair space,
+# line and paragraph separators, narrow no-break, medium mathematical and
+# ideographic spaces.
+UNICODE_WHITESPACE = ("\t\n\u000b\f\r \u0085\u00a0\u1680"
+                      + "".join(chr(c) for c in range(0x2000, 0x200B))
+                      + "\u2028\u2029\u202f\u205f\u3000")
+
 # (?U) makes \s follow Unicode White_Space, which covers tabs and no-break spaces.
-_EDGE_WS = r"(?U)^\s+|\s+$"
 _WS_RUN = r"(?U)\s+"
 
 
@@ -19,7 +26,7 @@ def _col(c) -> Column:
 
 def trim_unicode(c) -> Column:
     """Remove leading and trailing Unicode whitespace (tabs and no-break spaces included)."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
 
 
 def is_blank(c, markers=()) -> Column:

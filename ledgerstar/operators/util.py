@@ -24,5 +24,18 @@ def broadcast_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when a scan yields fewer partitions than cores.
+
+    CPU-heavy per-row work (regex parsing) on a file stored as one Parquet
+    row group would otherwise run in a single task.  Large inputs already
+    have more partitions than cores, and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def typed_null(dtype: str):
     return F.lit(None).cast(dtype)

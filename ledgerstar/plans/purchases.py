@@ -145,10 +145,15 @@ def purchases_fact(ordered: DataFrame, date_dim: DataFrame, supplier: DataFrame,
 
 
 class PurchasesStar:
-    """The purchases star built lazily from staged headers and lines and master tables."""
+    """The purchases star over staged headers and lines and master tables.
 
-    def __init__(self, headers, lines, articles, families, accounts):
-        self.ordered = purchases_wide_ordered(headers, lines, articles, families, accounts)
+    The wide table (one row per purchase document) feeds five dimensions and
+    the fact, so it is computed once and checkpointed; the rest stays lazy.
+    """
+
+    def __init__(self, headers, lines, articles, families, accounts, materialize: bool = True):
+        ordered = purchases_wide_ordered(headers, lines, articles, families, accounts)
+        self.ordered = ordered.checkpoint() if materialize else ordered
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, make):

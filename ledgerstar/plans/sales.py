@@ -144,10 +144,17 @@ def sales_fact(ordered: DataFrame, customer_dim: DataFrame, article_dim: DataFra
 
 
 class SalesStar:
-    """The sales star built lazily from staged lines and master tables."""
+    """The sales star over staged lines and master tables.
 
-    def __init__(self, lines: DataFrame, articles: DataFrame, families: DataFrame, accounts: DataFrame):
-        self.ordered = sales_wide_ordered(lines, articles, families, accounts)
+    The wide table feeds four dimensions and the fact, so it is computed once
+    and checkpointed into the session's checkpoint folder; everything after
+    it stays lazy.
+    """
+
+    def __init__(self, lines: DataFrame, articles: DataFrame, families: DataFrame, accounts: DataFrame,
+                 materialize: bool = True):
+        ordered = sales_wide_ordered(lines, articles, families, accounts)
+        self.ordered = ordered.checkpoint() if materialize else ordered
         self._dims: dict[str, DataFrame] = {}
 
     @property

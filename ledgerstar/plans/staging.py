@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.functions.mapping import backfill_from_text
 from ledgerstar.functions.parsing import parse_decimal, parse_timestamp, whole_number_text
-from ledgerstar.functions.text import is_blank, squash_whitespace
+from ledgerstar.functions.text import is_blank
 from ledgerstar.operators.keys import keep_latest
 from ledgerstar.operators.predicates import drop_blank_rows, require_any
+from ledgerstar.operators.util import spread
 from ledgerstar.plans import sql_text as _sql
 from ledgerstar.session import join_path, run_workspace
 from ledgerstar.sources.tables import EXTRACT_TABLES, read_table
@@ -24,8 +24,12 @@ LINE_NUMBER_COLUMNS = ("dl_qte", "dl_qtebc", "dl_prixunitaire", "dl_montantht")
 LINE_WHOLE_NUMBER_COLUMNS = ("dl_piecebl", "dl_piecebc")
 LINE_REFERENCE_COLUMNS = ("ac_refclient", "af_reffourniss")
 
-# Delivery-note number written in a line description, e.g. "LIVREE PAR BL N° 4512".
+# Delivery-note number written in a line description, e.g. "LIVREE PAR BL N° 4512":
+# LIVREES?\s+PAR\s+BL\s*(N°?|N)?\s*(\d+), case-insensitive, where every run of
+# Unicode whitespace (no-break spaces included) counts as one space.
 DELIVERY_NOTE_PATTERN = r"(?i)LIVREES?\s+PAR\s+BL\s*(N°?|N)?\s*(\d+)"
+# The same match in one pass over the raw text: \s spans Unicode whitespace runs, digits stay ASCII.
+_DELIVERY_NOTE_ONE_PASS = r"(?iU)LIVREES?\s+PAR\s+BL\s*(N°?|N)?\s*([0-9]+)"
 
 STAGED_LINE_COLUMNS = (
     "dl_no", "do_piece", "do_ref", "do_date", "ct_num", "ar_ref", "ac_refclient", "af_reffourniss",
@@ -60,14 +64,18 @@ def type_lines(raw: DataFrame) -> DataFrame:
         "_date_unparsed": F.col("dl_datebl").isNotNull() & parse_timestamp("dl_datebl").isNull(),
     }
     out = raw.withColumns(flags).withColumns(typed)
-    recovered = backfill_from_text("dl_piecebl", squash_whitespace("dl_design"), DELIVERY_NOTE_PATTERN, 2)
-    out = out.withColumn("_delivery_no_recovered", F.col("dl_piecebl").isNull() & recovered.isNotNull())
-    out = out.withColumn("dl_piecebl", recovered)
+    found = F.when(F.col("dl_piecebl").isNull(),
+                   F.nullif(F.regexp_extract("dl_design", _DELIVERY_NOTE_ONE_PASS, 2), F.lit("")))
+    out = out.withColumn("_found", found)
+    out = out.withColumn("_delivery_no_recovered", F.col("_found").isNotNull())
+    out = out.withColumn("dl_piecebl", F.coalesce("dl_piecebl", "_found"))
     return out.select(*STAGED_LINE_COLUMNS, *LINE_FLAGS)
 
 
 def stage_lines_flagged(raw: DataFrame) -> DataFrame:
     """Staged lines plus per-row audit flags."""
+    if not raw.isStreaming:
+        raw = spread(raw)
     return type_lines(require_any(raw, list(LINE_REFERENCE_COLUMNS)))
 
 
