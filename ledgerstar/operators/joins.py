@@ -68,21 +68,25 @@ def pair_by_occurrence(a: DataFrame, b: DataFrame, key_a: str, key_b: str, order
     """Pair the n-th row of a key on side ``a`` with the n-th row on side ``b``.
 
     A key with m rows on one side and n on the other gives min(m, n) rows:
-    ``key``, ``occurrence`` and the requested columns of each side.  Only the
-    first min(m, n) rows of a key on each side are ever numbered and shuffled:
-    per-key counts come from a map-side-combined aggregation and each side is
-    cut to the smaller count before the join, so a key with huge counts on one
-    side only costs its partner's count.
+    ``key``, ``occurrence`` and the requested columns of each side.  Per-key
+    counts come from map-side-combined aggregations; only keys present on
+    both sides are numbered, and each side keeps at most K rows per key, K
+    being the largest min(m, n) of any key.  A literal ``row_number() <= K``
+    lets Spark cut every key to its first K rows inside each task before the
+    shuffle, so a key holding most rows on one side costs K rows per task.
     """
     ca = a.where(F.col(key_a).isNotNull()).groupBy(F.col(key_a).alias("_k")).agg(F.count(F.lit(1)).alias("_m"))
     cb = b.where(F.col(key_b).isNotNull()).groupBy(F.col(key_b).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
     limits = ca.join(cb, "_k").select("_k", F.least("_m", "_n").alias("_lim"))
+    # One number: the largest pair count of any key.
+    bound = limits.agg(F.max("_lim").alias("k")).first()["k"] or 0
 
     def numbered(side: DataFrame, key: str, order, cols) -> DataFrame:
         sel = side.select(F.col(key).alias("_k"), *[F.col(c) for c in dict.fromkeys([*as_list(order), *cols])])
-        kept = sel.join(limits, "_k", "left_semi")
+        kept = sel.join(limits.select("_k"), "_k", "left_semi")
         w = Window.partitionBy("_k").orderBy(*as_list(order))
-        return kept.withColumn("occurrence", (F.row_number().over(w) - 1).cast("bigint"))
+        ranked = kept.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= F.lit(int(bound)))
+        return ranked.withColumn("occurrence", (F.col("_rn") - 1).cast("bigint"))
 
     left = numbered(a, key_a, order_a, cols_a).select("_k", "occurrence", *cols_a)
     right = numbered(b, key_b, order_b, cols_b).select("_k", "occurrence", *cols_b)

@@ -141,10 +141,12 @@ def stage_all_tables(spark: SparkSession, raw: dict[str, DataFrame], staging_zon
     for name, df in raw.items():
         rows_in = None
         try:
-            rows_in = df.count()
-            staged = STAGE_RULES.get(name, stage_master)(df)
+            seen = Observation(f"rows_in_{name}_{abs(hash(staging_zone))}")
+            counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+            staged = STAGE_RULES.get(name, stage_master)(counted)
             path = join_path(staging_zone, name)
             rows_out = write_table(staged, path)
+            rows_in = int(seen.get["rows"])
             if rows_out == 0:
                 remove_own_output(spark, path)
                 report.append((name, rows_in, 0, "skipped"))
