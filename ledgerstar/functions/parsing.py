@@ -31,7 +31,8 @@ WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0*)?$"
 def whole_number_text(c) -> Column:
     """Digits of a number text whose value is whole (``'4512.0'`` gives ``'4512'``), else null."""
     t = trim_unicode(c)
-    integer = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1).try_cast("decimal(38,0)")
+    # The shape is checked first, so the integer part is the text before any '.'.
+    integer = F.substring_index(t, ".", 1).try_cast("decimal(38,0)")
     return F.when(t.rlike(WHOLE_NUMBER), integer.cast("string"))
 
 
@@ -39,12 +40,14 @@ def parse_timestamp(c) -> Column:
     """Trimmed ``yyyy-MM-dd HH:mm:ss`` text as ``timestamp_ntz``; impossible dates give null."""
     t = trim_unicode(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, TIMESTAMP_TEXT, i).cast("int")
+    # The shape is checked once; the fields then sit at fixed positions.
+    def part(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length).cast("int")
 
     return F.when(
         t.rlike(TIMESTAMP_TEXT),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6).cast("decimal(16,6)")),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                                 part(18, 2).cast("decimal(16,6)")),
     )
 
 
