@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.functions.parsing import PLAIN_DECIMAL
 from ledgerstar.functions.text import trim_unicode
+from ledgerstar.plans import sql_text as _sql
 from ledgerstar.sources.tables import read_table
 
 # Declared primary keys of the extracted tables.
@@ -136,3 +137,19 @@ CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{ct}.{cc}' AS foreign_key, CAST({cc} AS VARCHAR) AS value, COUNT(*) AS child_rows
 FROM {ct} WHERE {cc} IS NOT NULL AND {cc} NOT IN (SELECT {pc} FROM {pt} WHERE {pc} IS NOT NULL)
 GROUP BY {cc}""" for ct, cc, pt, pc in FOREIGN_KEYS)
+
+
+def _rule_sql(table: str, col: str, rule: str) -> str:
+    if rule == "not_null":
+        cond = f"{col} IS NULL"
+    elif rule.startswith("max_length_"):
+        cond = f"length({col}) > {int(rule.rsplit('_', 1)[1])}"
+    else:
+        t = _sql.trim(col)
+        cond = (f"{col} IS NOT NULL AND regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') AND "
+                f"length(ltrim(regexp_extract({t}, '^[+-]?([0-9]*)', 1), '0')) > 14")
+    return (f"SELECT '{table}' AS table_name, '{col}' AS column_name, '{rule}' AS rule, "
+            f"COUNT(*) FILTER (WHERE {cond}) AS violations FROM {table}")
+
+
+CHECK_COLUMN_RULES_SQL = "\nUNION ALL\n".join(_rule_sql(t, c, r) for t, c, r in COLUMN_RULES)

@@ -17,9 +17,9 @@ from ledgerstar.plans import sql_text as _sql
 from ledgerstar.plans.constraints import (
     CONSTRAINT_TABLES, FOREIGN_KEYS, PRIMARY_KEYS, check_foreign_keys, check_primary_keys,
 )
-from ledgerstar.plans.sales import SalesStar, sales_wide_ordered
+from ledgerstar.plans.sales import FAMILY_LABEL_BACKFILL, SALES_STAR_CTES, SalesStar, sales_wide_ordered
 from ledgerstar.plans.staging import (
-    STAGE_RULES, latest_line_versions, line_has_reference, stage_doc_headers, stage_doc_lines, type_lines,
+    STAGED_TABLES_CTES, STAGE_RULES, latest_line_versions, line_has_reference, stage_doc_headers, stage_doc_lines, type_lines,
 )
 from ledgerstar.sources.tables import EXTRACT_TABLES, read_table
 
@@ -333,3 +333,84 @@ SELECT hh.piece AS do_piece, hh.fnt_totalhtnet AS header_total, lt.line_total, l
        CAST(hh.fnt_totalhtnet - lt.line_total AS DECIMAL(38,6)) AS difference
 FROM hh JOIN lt ON hh.piece = lt.piece
 WHERE hh.fnt_totalhtnet IS NOT NULL AND lt.line_total IS NOT NULL AND abs(hh.fnt_totalhtnet - lt.line_total) > 0.01"""
+
+
+_TYPED = {"dl_no", "dl_datebl", "dl_qte", "dl_prixunitaire", "dl_montantht", "do_date"}
+
+
+def _completeness_sql() -> str:
+    parts = []
+    for subject, tables in WANTED_COLUMNS.items():
+        for table, cols in tables.items():
+            for c in cols:
+                filled = f"{c} IS NOT NULL" if c in _TYPED else f"{_sql.trim(c)} <> ''"
+                parts.append(f"SELECT '{subject}' AS subject, '{table}' AS table_name, '{c}' AS column_name, "
+                             f"COUNT(*) AS total_rows, COUNT(*) FILTER (WHERE {filled}) AS filled_rows "
+                             f"FROM s_{table}")
+    union = "\nUNION ALL\n".join(parts)
+    return f"""{STAGED_TABLES_CTES},
+counted AS ({union})
+SELECT subject, table_name, column_name, total_rows, filled_rows,
+       CASE WHEN total_rows = 0 THEN 0.0 ELSE round_even(100.0 * filled_rows / total_rows, 2) END AS filled_pct
+FROM counted"""
+
+
+COLUMN_COMPLETENESS_SQL = _completeness_sql()
+
+CLEANING_AUDIT_SQL = f"""WITH {_sql.staged_lines_cte()},
+raw_kept AS (
+  SELECT * FROM doc_lines WHERE NOT ({_sql.blank('ac_refclient')} AND {_sql.blank('af_reffourniss')})
+),
+rules AS (
+  SELECT 'lines_without_reference' AS rule,
+         (SELECT COUNT(*) FROM doc_lines) - (SELECT COUNT(*) FROM raw_kept) AS affected
+  UNION ALL
+  SELECT 'quantity_unparsed', COUNT(*) FILTER (WHERE dl_qte IS NOT NULL AND {_sql.dec('dl_qte')} IS NULL) FROM raw_kept
+  UNION ALL
+  SELECT 'delivery_no_nulled', COUNT(*) FILTER (WHERE NOT {_sql.blank('dl_piecebl')} AND {_sql.whole('dl_piecebl')} IS NULL)
+  FROM raw_kept
+  UNION ALL
+  SELECT 'delivery_no_recovered', COUNT(*) FILTER (WHERE {_sql.whole('dl_piecebl')} IS NULL AND NULLIF(regexp_extract(
+      {_sql.squash('dl_design')}, '{_sql.DELIVERY_NOTE_RE2}', 2), '') IS NOT NULL) FROM raw_kept
+  UNION ALL
+  SELECT 'supplier_ref_missing', COUNT(*) FILTER (WHERE af_reffourniss IS NULL) FROM supplier_articles
+  UNION ALL
+  SELECT 'family_backfilled', COUNT(*) FILTER (WHERE {_sql.blank('f.fa_central', True)} AND
+      {_sql.trim('f.fa_intitule')} IN ({', '.join(repr(k) for k in FAMILY_LABEL_BACKFILL)}))
+  FROM sl LEFT JOIN articles a ON sl.ar_ref = a.ar_ref LEFT JOIN families f ON a.fa_codefamille = f.fa_codefamille
+      LEFT JOIN accounts c ON sl.ct_num = c.ct_num
+  UNION ALL
+  SELECT 'date_unparsed', COUNT(*) FILTER (WHERE dl_datebl IS NOT NULL AND {_sql.ts('dl_datebl')} IS NULL) FROM raw_kept
+)
+SELECT rule, CAST(affected AS BIGINT) AS affected FROM rules"""
+
+FACT_ROW_CONSERVATION_SQL = SALES_STAR_CTES + """,
+stages AS (
+  SELECT 'staged_lines' AS stage, COUNT(*) AS rows, CAST(SUM(dl_montantht) AS DECIMAL(38,6)) AS net_amount FROM sl
+  UNION ALL
+  SELECT 'sales_wide', COUNT(*), CAST(SUM(net_amount) AS DECIMAL(38,6)) FROM w
+  UNION ALL
+  SELECT 'sales_fact', COUNT(*), CAST(SUM(net_amount) AS DECIMAL(38,6)) FROM fact
+)
+SELECT stage, rows, net_amount, rows - (SELECT COUNT(*) FROM sl) AS fanout_rows FROM stages"""
+
+
+def _scorecard_sql() -> str:
+    from ledgerstar.plans.constraints import CHECK_FOREIGN_KEYS_SQL, CHECK_PRIMARY_KEYS_SQL
+
+    census = TABLE_CENSUS_SQL
+    completeness = _completeness_sql()
+    return f"""WITH census AS ({census}),
+pk AS ({CHECK_PRIMARY_KEYS_SQL}),
+fk AS ({CHECK_FOREIGN_KEYS_SQL}),
+comp AS (SELECT table_name, MIN(filled_pct) AS m FROM ({completeness.replace('WITH ', 'WITH ', 1)}) GROUP BY table_name)
+SELECT c.table_name, c.row_count AS rows,
+       COALESCE((SELECT SUM(occurrences) FROM pk WHERE pk.table_name = c.table_name AND problem = 'repeated'), 0)
+         AS repeated_key_rows,
+       COALESCE((SELECT SUM(child_rows) FROM fk WHERE split_part(fk.foreign_key, '.', 1) = c.table_name), 0)
+         AS orphan_rows,
+       (SELECT m FROM comp WHERE comp.table_name = c.table_name) AS min_filled_pct
+FROM census c"""
+
+
+DATA_QUALITY_SCORECARD_SQL = _scorecard_sql()

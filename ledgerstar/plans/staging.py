@@ -200,3 +200,29 @@ ranked AS (
 )
 SELECT dl_no, do_piece, ct_num, ar_ref, dl_qte, dl_prixunitaire, dl_montantht, extracted_at, row_pos
 FROM ranked WHERE rn = 1"""
+
+
+def _master_cte(table: str, cols: tuple[str, ...]) -> str:
+    cond = " AND ".join(_sql.blank(c) for c in cols)
+    return f"SELECT * FROM {table} WHERE NOT ({cond})"
+
+
+STAGED_TABLES_CTES = f"""WITH {_sql.staged_lines_cte()},
+s_doc_lines AS (SELECT * FROM sl),
+s_families AS ({_master_cte('families', ('fa_codefamille', 'fa_central', 'fa_intitule'))}),
+s_accounts AS ({_master_cte('accounts', ('ct_num', 'ct_numpayeur', 'ct_intitule', 'ct_contact', 'ct_adresse',
+                                         'ct_complement', 'ct_codepostal', 'ct_ville', 'ct_telephone',
+                                         'ct_telecopie'))}),
+s_articles AS ({_master_cte('articles', ('ar_ref', 'ar_design', 'ar_prixach', 'fa_codefamille'))}),
+s_supplier_articles AS (SELECT * FROM supplier_articles WHERE af_reffourniss IS NOT NULL)"""
+
+STAGE_ALL_TABLES_SQL = f"""{STAGED_TABLES_CTES},
+s_doc_headers AS (SELECT * FROM doc_headers)
+SELECT 'doc_lines' AS table_name, (SELECT COUNT(*) FROM doc_lines) AS rows_in, (SELECT COUNT(*) FROM s_doc_lines) AS rows_out,
+       'written' AS status
+UNION ALL SELECT 'doc_headers', (SELECT COUNT(*) FROM doc_headers), (SELECT COUNT(*) FROM s_doc_headers), 'written'
+UNION ALL SELECT 'articles', (SELECT COUNT(*) FROM articles), (SELECT COUNT(*) FROM s_articles), 'written'
+UNION ALL SELECT 'families', (SELECT COUNT(*) FROM families), (SELECT COUNT(*) FROM s_families), 'written'
+UNION ALL SELECT 'accounts', (SELECT COUNT(*) FROM accounts), (SELECT COUNT(*) FROM s_accounts), 'written'
+UNION ALL SELECT 'supplier_articles', (SELECT COUNT(*) FROM supplier_articles),
+                 (SELECT COUNT(*) FROM s_supplier_articles), 'written'"""

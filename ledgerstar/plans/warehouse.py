@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerstar.operators.joins import resolve_key
 from ledgerstar.operators.merge import append_table, enforce_natural_key, natural_key_counts, upsert_table
 from ledgerstar.plans import purchases as P
+from ledgerstar.plans import sql_text as _sql
 from ledgerstar.plans import sales as S
 from ledgerstar.plans.staging import STAGE_RULES, stage_all_tables, stage_doc_lines, write_table
 from ledgerstar.session import join_path, path_exists, run_workspace, write_marker
@@ -309,3 +310,57 @@ def csv_extract_round_trip(spark: SparkSession, tables: dict[str, DataFrame], fo
 def csv_extract_round_trip_job(spark: SparkSession, source: str) -> DataFrame:
     tables = {n: read_table(spark, source, n) for n in ("accounts", "articles", "families", "supplier_articles")}
     return csv_extract_round_trip(spark, tables, join_path(run_workspace(spark, "csv"), "extract"))
+
+
+# --- reference SQL (DuckDB, over the extract tables as views) ------------------------------
+
+ENFORCE_NATURAL_KEY_SQL = f"""WITH {_sql.staged_lines_cte()}
+SELECT dl_no, do_piece, row_pos, dl_qte FROM (
+  SELECT *, row_number() OVER (PARTITION BY do_piece, dl_no ORDER BY row_pos) AS rn FROM sl WHERE do_piece IS NOT NULL)
+WHERE rn = 1"""
+
+_SALES_COUNTS = """SELECT 'family' AS table_name, COUNT(*) AS row_count FROM fam_dim
+UNION ALL SELECT 'article', COUNT(*) FROM art_dim
+UNION ALL SELECT 'customer', COUNT(*) FROM cust_dim
+UNION ALL SELECT 'date', COUNT(*) FROM date_dim
+UNION ALL SELECT 'fact', COUNT(*) FROM fact"""
+
+_PURCHASES_COUNTS = """SELECT 'family' AS table_name, COUNT(*) AS row_count FROM fam_dim
+UNION ALL SELECT 'article', COUNT(*) FROM art_dim
+UNION ALL SELECT 'supplier', COUNT(*) FROM sup_dim
+UNION ALL SELECT 'date', COUNT(*) FROM date_dim
+UNION ALL SELECT 'shipping', COUNT(*) FROM ship_dim
+UNION ALL SELECT 'fact', COUNT(*) FROM pfact"""
+
+BUILD_SALES_STAR_SQL = S.SALES_STAR_CTES + "\n" + _SALES_COUNTS
+BUILD_PURCHASES_STAR_SQL = P.PURCHASES_STAR_CTES + "\n" + _PURCHASES_COUNTS
+BUILD_WAREHOUSE_SQL = (f"SELECT 'sales' AS star, * FROM ({BUILD_SALES_STAR_SQL})\nUNION ALL\n"
+                       f"SELECT 'purchases' AS star, * FROM ({BUILD_PURCHASES_STAR_SQL})")
+
+RAW_SNAPSHOT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count, 'copied' AS status FROM {t}" for t in EXTRACT_TABLES)
+
+CSV_EXTRACT_ROUND_TRIP_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS rows_written, COUNT(*) AS rows_read, CAST(0 AS BIGINT) AS mismatches "
+    f"FROM {t}" for t in ("accounts", "articles", "families", "supplier_articles"))
+
+
+def _load_sql() -> str:
+    parts = []
+    for star, table, key, _order, _mode in LOAD_CONTRACTS:
+        source = {("sales", "family"): "fam_dim", ("sales", "article"): "art_dim", ("sales", "customer"): "cust_dim",
+                  ("sales", "date"): "date_dim", ("sales", "fact"): "fact"}.get((star, table)) if star == "sales" else \
+            {"family": "fam_dim", "article": "art_dim", "supplier": "sup_dim", "date": "date_dim",
+             "shipping": "ship_dim", "fact": "pfact"}[table]
+        keys = ", ".join(key)
+        not_null = " AND ".join(f"{k} IS NOT NULL" for k in key)
+        kept = f"(SELECT COUNT(*) FROM (SELECT DISTINCT {keys} FROM {source} WHERE {not_null}))"
+        parts.append((star, f"SELECT '{star}' AS star, '{table}' AS table_name, COUNT(*) AS rows_read, "
+                            f"COUNT(*) - {kept} AS rows_dropped, {kept} AS rows_written FROM {source}"))
+    sales_sql = S.SALES_STAR_CTES + "\n" + "\nUNION ALL\n".join(p for s_, p in parts if s_ == "sales")
+    purchases_sql = P.PURCHASES_STAR_CTES + "\n" + "\nUNION ALL\n".join(p for s_, p in parts if s_ == "purchases")
+    return f"SELECT * FROM ({sales_sql})\nUNION ALL\nSELECT * FROM ({purchases_sql})"
+
+
+LOAD_WAREHOUSE_SQL = _load_sql()
+END_TO_END_REFRESH_SQL = LOAD_WAREHOUSE_SQL
