@@ -276,3 +276,54 @@ pairs AS (
     ON a.column_name = b.column_name AND a.table_name <> b.table_name
 )
 SELECT src, dst, arg_min(column_name, (prio, position)) AS column_name FROM pairs GROUP BY src, dst"""
+
+
+def _keyword_rows() -> str:
+    return ", ".join(f"('{family}', {i}, '{k}')" for i, (family, words) in enumerate(FAMILY_KEYWORDS) for k in words)
+
+
+CLASSIFY_TABLES_SQL = f"""WITH sc AS ({SIGNIFICANT_CATALOG_SQL}),
+kw(family, ord, keyword) AS (VALUES {_keyword_rows()}),
+votes AS (
+  SELECT DISTINCT sc.table_name, sc.position, kw.family, kw.ord
+  FROM sc JOIN kw ON contains(sc.column_name, kw.keyword)
+),
+tally AS (
+  SELECT table_name, family, ord, COUNT(*) AS n, MIN(position) AS first_vote FROM votes GROUP BY ALL
+),
+winner AS (
+  SELECT table_name, arg_max(family, (n, -first_vote, -ord)) AS family FROM tally GROUP BY table_name
+)
+SELECT t.table_name,
+       COALESCE(CASE upper(t.table_name) {' '.join(f"WHEN '{k}' THEN '{v}'" for k, v in FAMILY_OVERRIDES.items())} END,
+                w.family, '{DEFAULT_FAMILY}') AS family
+FROM (SELECT DISTINCT table_name FROM sc) t LEFT JOIN winner w ON t.table_name = w.table_name"""
+
+
+def _groups_sql() -> str:
+    items = ", ".join(
+        f"CASE WHEN lower(c.table_name) IN ({', '.join(repr(m) for m in members)}) THEN '{g}' END"
+        for g, members in TABLE_GROUPS)
+    return f"list_filter([{items}], lambda x: x IS NOT NULL)"
+
+
+SEARCH_COLUMNS_SQL = f"""WITH cat AS ({COLUMN_CATALOG_SQL}),
+hits AS (SELECT table_name, list(column_name ORDER BY position) AS matches FROM cat
+         WHERE contains(lower(column_name), 'prix') GROUP BY table_name)
+SELECT c.table_name,
+       CASE WHEN e.row_count IS NULL THEN '1-10' WHEN e.row_count = 0 THEN 'empty' WHEN e.row_count <= 10 THEN '1-10'
+            WHEN e.row_count <= 100 THEN 'over 10' ELSE 'over 100' END AS size_class,
+       {_groups_sql()} AS groups, c.matches
+FROM hits c LEFT JOIN erp_tables e ON c.table_name = e.table_name"""
+
+SCHEMA_GRAPH_COMPONENTS_SQL = f"""WITH RECURSIVE sc AS ({SIGNIFICANT_CATALOG_SQL}),
+nodes AS (SELECT DISTINCT table_name AS node FROM sc),
+e AS (SELECT DISTINCT a.table_name AS u, b.table_name AS v FROM sc a JOIN sc b
+      ON a.column_name = b.column_name AND a.table_name <> b.table_name),
+reach(node, other) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT r.node, e.v FROM reach r JOIN e ON r.other = e.u
+),
+comp AS (SELECT node, min(other) AS component FROM reach GROUP BY node)
+SELECT node AS table_name, component, COUNT(*) OVER (PARTITION BY component) AS component_size FROM comp"""

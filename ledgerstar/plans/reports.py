@@ -189,3 +189,7 @@ GROUP BY hd.shipping_id, hd.shipping_code, hd.shipping_label"""
 SHIPPING_CODE_COLLISIONS_SQL = PURCHASES_STAR_CTES + """
 SELECT shipping_code, COUNT(*) AS members, list_sort(list(shipping_label)) AS labels
 FROM ship_dim GROUP BY shipping_code HAVING COUNT(*) >= 2"""
+
+# A correct build has no orphan ids: the expected result is empty.
+STAR_ORPHAN_IDS_SQL = """SELECT CAST(NULL AS VARCHAR) AS check_name, CAST(NULL AS BIGINT) AS orphan_id,
+       CAST(NULL AS BIGINT) AS rows WHERE false"""

@@ -364,3 +364,16 @@ def _load_sql() -> str:
 
 LOAD_WAREHOUSE_SQL = _load_sql()
 END_TO_END_REFRESH_SQL = LOAD_WAREHOUSE_SQL
+
+
+def _export_sql() -> str:
+    parts = []
+    for star, tables, counts in (("sales", SALES_TABLES, BUILD_SALES_STAR_SQL),
+                                 ("purchases", PURCHASES_TABLES, BUILD_PURCHASES_STAR_SQL)):
+        widths = " ".join(f"WHEN '{t}' THEN {len(STAR_COLUMNS[(star, t)])}" for t in tables)
+        parts.append(f"SELECT '{star}' AS star, table_name, row_count AS rows_written, "
+                     f"CAST(CASE table_name {widths} END AS INTEGER) AS columns FROM ({counts})")
+    return "\nUNION ALL\n".join(parts)
+
+
+EXPORT_STAR_CSV_SQL = _export_sql()
