@@ -224,7 +224,7 @@ def _discover_sql() -> str:
             for c in cols:
                 text = (f"strftime({c}, '%Y-%m-%d %H:%M:%S')" if c == "extracted_at" else f"CAST({c} AS VARCHAR)")
                 parts.append(f"""SELECT '{b}' AS base_column, '{table}' AS target_table, '{c}' AS target_column,
-  COUNT(x.v) AS shared_values, COALESCE(SUM(least(x.m, y.n)), 0) AS paired_rows, {width} AS width,
+  COUNT(x.v) AS shared_values, CAST(COALESCE(SUM(least(x.m, y.n)), 0) AS BIGINT) AS paired_rows, {width} AS width,
   CASE WHEN COUNT(x.v) > 0 THEN 'match' ELSE 'no overlap' END AS status
 FROM (SELECT {b} AS v, COUNT(*) AS m FROM doc_headers WHERE {b} IS NOT NULL GROUP BY 1) x
 JOIN (SELECT {text} AS v, COUNT(*) AS n FROM {table} WHERE {c} IS NOT NULL GROUP BY 1) y ON x.v = y.v""")
@@ -238,6 +238,6 @@ TOP_JOIN_MATCHES_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY paired_rows D
 FROM ({DISCOVER_JOIN_KEYS_SQL}) WHERE status = 'match'
 ORDER BY paired_rows DESC, target_table, target_column, base_column LIMIT 20"""
 
-MATCH_SUMMARY_SQL = f"""SELECT target_table, COUNT(*) AS match_count, SUM(paired_rows) AS total_paired_rows,
+MATCH_SUMMARY_SQL = f"""SELECT target_table, COUNT(*) AS match_count, CAST(SUM(paired_rows) AS BIGINT) AS total_paired_rows,
   list_sort(list(target_column || '=' || base_column || ':' || paired_rows || ':' || width)) AS matches
 FROM ({DISCOVER_JOIN_KEYS_SQL}) WHERE status = 'match' GROUP BY target_table"""

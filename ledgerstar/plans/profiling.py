@@ -281,7 +281,7 @@ def fact_row_conservation_job(spark: SparkSession, source: str) -> DataFrame:
 def header_line_reconciliation_job(spark: SparkSession, source: str) -> DataFrame:
     staged_lines = stage_doc_lines(read_table(spark, source, "doc_lines"))
     return header_line_reconciliation(stage_doc_headers(read_table(spark, source, "doc_headers")),
-                                      latest_line_versions(staged_lines))
+                                      latest_line_versions(staged_lines, ["do_piece", "dl_montantht"]))
 
 
 def data_quality_scorecard_job(spark: SparkSession, source: str) -> DataFrame:
@@ -405,10 +405,10 @@ pk AS ({CHECK_PRIMARY_KEYS_SQL}),
 fk AS ({CHECK_FOREIGN_KEYS_SQL}),
 comp AS (SELECT table_name, MIN(filled_pct) AS m FROM ({completeness.replace('WITH ', 'WITH ', 1)}) GROUP BY table_name)
 SELECT c.table_name, c.row_count AS rows,
-       COALESCE((SELECT SUM(occurrences) FROM pk WHERE pk.table_name = c.table_name AND problem = 'repeated'), 0)
-         AS repeated_key_rows,
-       COALESCE((SELECT SUM(child_rows) FROM fk WHERE split_part(fk.foreign_key, '.', 1) = c.table_name), 0)
-         AS orphan_rows,
+       CAST(COALESCE((SELECT SUM(occurrences) FROM pk WHERE pk.table_name = c.table_name AND problem = 'repeated'), 0)
+         AS BIGINT) AS repeated_key_rows,
+       CAST(COALESCE((SELECT SUM(child_rows) FROM fk WHERE split_part(fk.foreign_key, '.', 1) = c.table_name), 0)
+         AS BIGINT) AS orphan_rows,
        (SELECT m FROM comp WHERE comp.table_name = c.table_name) AS min_filled_pct
 FROM census c"""
 

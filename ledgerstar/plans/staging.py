@@ -111,8 +111,13 @@ STAGE_RULES = {
 }
 
 
-def latest_line_versions(staged: DataFrame) -> DataFrame:
-    """One row per line number: the latest extracted version (ties to the highest row_pos)."""
+def latest_line_versions(staged: DataFrame, cols=None) -> DataFrame:
+    """One row per line number: the latest extracted version (ties to the highest row_pos).
+
+    ``cols`` limits the columns carried along, so the scan reads only those.
+    """
+    if cols is not None:
+        staged = staged.select(*dict.fromkeys(["dl_no", *cols, "extracted_at", "row_pos"]))
     return keep_latest(staged, "dl_no", ["extracted_at", "row_pos"])
 
 
@@ -173,9 +178,10 @@ def stage_supplier_articles_job(spark: SparkSession, source: str) -> DataFrame:
 
 
 def latest_line_versions_job(spark: SparkSession, source: str) -> DataFrame:
-    latest = latest_line_versions(stage_doc_lines(read_table(spark, source, "doc_lines")))
-    return latest.select("dl_no", "do_piece", "ct_num", "ar_ref", "dl_qte", "dl_prixunitaire",
-                         "dl_montantht", "extracted_at", "row_pos")
+    cols = ["dl_no", "do_piece", "ct_num", "ar_ref", "dl_qte", "dl_prixunitaire", "dl_montantht", "extracted_at",
+            "row_pos"]
+    latest = latest_line_versions(stage_doc_lines(read_table(spark, source, "doc_lines")), cols)
+    return latest.select(*cols)
 
 
 def stage_all_tables_job(spark: SparkSession, source: str) -> DataFrame:
