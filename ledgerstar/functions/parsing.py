@@ -58,3 +58,21 @@ def date_parts(c, quarter: bool = False) -> dict[str, Column]:
     if quarter:
         parts["quarter"] = F.quarter(col)
     return parts
+
+
+# Parsers by kind, for ``cast_columns`` specs.
+_PARSERS = {
+    "decimal": parse_decimal,
+    "whole": whole_number_text,
+    "timestamp": parse_timestamp,
+}
+
+
+def cast_columns(df, spec: dict[str, str]):
+    """Parse text columns in place by kind (``decimal``, ``whole`` or ``timestamp``).
+
+    Columns absent from ``df`` are skipped; unparseable cells become null
+    instead of failing the table.
+    """
+    present = {c: _PARSERS[kind](c) for c, kind in spec.items() if c in df.columns}
+    return df.withColumns(present) if present else df

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.functions.parsing import parse_decimal, parse_timestamp, whole_number_text
+from ledgerstar.functions.parsing import cast_columns, parse_decimal, parse_timestamp, whole_number_text
 from ledgerstar.functions.text import is_blank
 from ledgerstar.operators.keys import keep_latest
 from ledgerstar.operators.predicates import drop_blank_rows, require_any
@@ -84,11 +84,13 @@ def stage_doc_lines(raw: DataFrame) -> DataFrame:
     return stage_lines_flagged(raw).select(*STAGED_LINE_COLUMNS)
 
 
+# Parsing spec of the header columns.
+HEADER_TYPES = {**{c: "timestamp" for c in HEADER_DATE_COLUMNS}, **{c: "decimal" for c in HEADER_MONEY_COLUMNS}}
+
+
 def stage_doc_headers(raw: DataFrame) -> DataFrame:
     """Parse header dates and money totals; text columns and repeats are kept as they are."""
-    typed = {c: parse_timestamp(c) for c in HEADER_DATE_COLUMNS}
-    typed.update({c: parse_decimal(c) for c in HEADER_MONEY_COLUMNS})
-    return raw.withColumns(typed).select(*STAGED_HEADER_COLUMNS)
+    return cast_columns(raw, HEADER_TYPES).select(*STAGED_HEADER_COLUMNS)
 
 
 def stage_supplier_articles(raw: DataFrame) -> DataFrame:

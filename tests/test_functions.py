@@ -88,3 +88,19 @@ def test_stage_lines_rules(spark):
     assert out[3]["dl_piecebl"] == "9"
     assert out[5]["dl_piecebl"] == "4512" and out[5]["dl_qte"] is None
     assert out[6]["dl_piecebl"] == "4512" and out[6]["dl_qte"] == Decimal("7") and out[6]["dl_datebl"] is None
+
+
+def test_cast_columns_skips_absent_and_nulls_junk(spark):
+    from ledgerstar.functions.parsing import cast_columns
+
+    df = spark.createDataFrame([("1.5", "2023-01-01 00:00:00", "12.0"), ("x", "bad", "1.5")], "a string, b string, c string")
+    out = cast_columns(df, {"a": "decimal", "b": "timestamp", "c": "whole", "missing": "decimal"}).collect()
+    assert [tuple(r) for r in out] == [(Decimal("1.5"), dt.datetime(2023, 1, 1), "12"), (None, None, None)]
+
+
+def test_snapshot_isolates_unreadable_tables(spark, tmp_path):
+    from ledgerstar.sources.jdbc import snapshot_database
+
+    # A made-up address: no database answers it, so every table is reported as failed.
+    report = snapshot_database(spark, "jdbc:none://made-up", ["a", "b"], str(tmp_path), {}).collect()
+    assert [(r["table_name"], r["status"]) for r in report] == [("a", "failed"), ("b", "failed")]
