@@ -10,7 +10,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from ledgerstar.session import build_session  # noqa: E402
+from ledgerstar.session import build_session
 
 
 def data_root() -> str:
