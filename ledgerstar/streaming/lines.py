@@ -37,7 +37,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ledgerstar.functions.parsing import parse_timestamp
 from ledgerstar.operators.keys import keep_latest
 from ledgerstar.plans.staging import STAGED_LINE_COLUMNS, stage_doc_lines
-from ledgerstar.session import join_path, path_exists
+from ledgerstar.session import join_path, path_exists, read_marker, write_marker
 
 RAW_LINE_SCHEMA = (
     "dl_no bigint, do_piece string, do_ref string, do_date string, ct_num string, ar_ref string, "
@@ -131,9 +131,8 @@ def line_upsert_stream(stream: DataFrame, changes: str, checkpoint: str):
 
 
 def current_lines(spark: SparkSession, changes: str) -> DataFrame:
-    """The current-state line table: latest logged version per line."""
-    log = read_log(spark, changes, UPSERT_SCHEMA)
-    return keep_latest(log, "dl_no", ["extracted_at", "row_pos"]).select(*UPSERT_COLUMNS)
+    """The current-state line table: latest logged version per line (compacted snapshot plus newer batches)."""
+    return log_view(spark, changes, "upsert").select(*UPSERT_COLUMNS)
 
 
 # --- net amounts per delivery day ------------------------------------------------------------
@@ -182,12 +181,10 @@ def daily_net_sales_stream(stream: DataFrame, deltas: str, checkpoint: str):
 
 def daily_net_sales(spark: SparkSession, deltas: str) -> DataFrame:
     """Day totals: summed deltas; a day whose lines all moved away disappears."""
-    log = read_log(spark, deltas, DAY_DELTA_SCHEMA)
-    totals = log.groupBy("delivery_day").agg(F.sum("lines").alias("lines"), F.sum("amount").alias("_amount"),
-                                             F.sum("amounts").alias("_amounts"))
+    totals = log_view(spark, deltas, "daily")
     return totals.where(F.col("lines") > 0).select(
         "delivery_day", F.col("lines").cast("bigint"),
-        F.when(F.col("_amounts") > 0, F.col("_amount")).cast("decimal(38,6)").alias("net_amount"))
+        F.when(F.col("amounts") > 0, F.col("amount")).cast("decimal(38,6)").alias("net_amount"))
 
 
 # --- extract-run monitor ----------------------------------------------------------------------
@@ -257,6 +254,60 @@ def extract_monitor_stream(stream: DataFrame, deltas: str, checkpoint: str, late
 
 
 def extract_monitor(spark: SparkSession, deltas: str) -> DataFrame:
-    log = read_log(spark, deltas, MONITOR_SCHEMA)
-    return log.groupBy("run_day").agg(*[F.sum(c).cast("bigint").alias(c) for c in
-                                        ("rows", "new_lines", "copies", "corrections", "late_rows")])
+    counts = log_view(spark, deltas, "monitor")
+    return counts.select("run_day", *[F.col(c).cast("bigint").alias(c) for c in
+                                      ("rows", "new_lines", "copies", "corrections", "late_rows")])
+
+
+# --- compaction of the logs --------------------------------------------------------------------
+
+_SNAPSHOT_POINTER = "_snapshot"
+
+
+def _reduce_upsert(rows: DataFrame) -> DataFrame:
+    return keep_latest(rows, "dl_no", ["extracted_at", "row_pos"])
+
+
+def _reduce_sums(key: str, cols):
+    def reduce(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(*[F.sum(c).alias(c) for c in cols])
+    return reduce
+
+
+REDUCERS = {
+    "upsert": (UPSERT_SCHEMA, _reduce_upsert),
+    "daily": (DAY_DELTA_SCHEMA, _reduce_sums("delivery_day", ("lines", "amount", "amounts"))),
+    "monitor": (MONITOR_SCHEMA, _reduce_sums("run_day", ("rows", "new_lines", "copies", "corrections",
+                                                         "late_rows"))),
+}
+
+
+def log_view(spark: SparkSession, log: str, kind: str) -> DataFrame:
+    """The reduced log: the last compacted snapshot plus only the batches logged after it.
+
+    The log is partitioned by batch id, so the filter on ``batch`` prunes the
+    folders already folded into the snapshot.
+    """
+    schema, reduce = REDUCERS[kind]
+    pointer = read_marker(spark, join_path(log + "-compacted", _SNAPSHOT_POINTER))
+    rows = read_log(spark, log, schema)
+    if pointer:
+        last = int(pointer)
+        snapshot = spark.read.schema(f"{schema}, batch bigint").parquet(
+            join_path(log + "-compacted", f"upto={last}"))
+        rows = snapshot.unionByName(rows.where(F.col("batch") > F.lit(last)))
+    return reduce(rows.drop("batch")) if kind != "upsert" else reduce(rows).drop("batch")
+
+
+def compact_log(spark: SparkSession, log: str, kind: str) -> int:
+    """Fold every logged batch into a new snapshot; returns the last batch folded in."""
+    if not path_exists(spark, log):
+        return -1
+    schema, _ = REDUCERS[kind]
+    last = read_log(spark, log, schema).agg(F.max("batch").alias("b")).first()["b"]
+    if last is None:
+        return -1
+    folded = log_view(spark, log, kind).withColumn("batch", F.lit(int(last)).cast("bigint"))
+    folded.write.mode("overwrite").parquet(join_path(log + "-compacted", f"upto={last}"))
+    write_marker(spark, join_path(log + "-compacted", _SNAPSHOT_POINTER), str(last))
+    return int(last)

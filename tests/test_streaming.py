@@ -30,6 +30,9 @@ def test_streams_survive_a_restart(spark, sf001):
     _land(raw.where(F.col("extracted_at") < cut), landing, 3)
     for name, (start, out) in jobs.items():
         S.run_until_caught_up(start(S.line_stream(spark, landing), out, join_path(root, f"ckpt-{name}")))
+    # Fold what has been logged so far into snapshots; later reads add only newer batches.
+    for kind, name in (("upsert", "upsert"), ("daily", "daily"), ("monitor", "monitor")):
+        assert S.compact_log(spark, jobs[name][1], kind) >= 0
     # Second landing, then a restart from the same checkpoints.
     _land(raw.where(F.col("extracted_at") >= cut), landing, 3)
     for name, (start, out) in jobs.items():
