@@ -76,3 +76,14 @@ def cast_columns(df, spec: dict[str, str]):
     """
     present = {c: _PARSERS[kind](c) for c, kind in spec.items() if c in df.columns}
     return df.withColumns(present) if present else df
+
+
+def wall_clock_micros(c) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a ``timestamp_ntz`` wall-clock value.
+
+    Built from its date and time fields, so the order is exact whatever the
+    session time zone (no daylight-saving gaps or overlaps).
+    """
+    col = _col(c)
+    seconds = F.unix_date(F.to_date(col)).cast("bigint") * 86400 + F.hour(col) * 3600 + F.minute(col) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), col) * 1_000_000).cast("bigint")

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerstar.functions.parsing import wall_clock_micros
 from ledgerstar.operators.util import as_list, broadcast_small
 
 
@@ -58,11 +59,11 @@ def _bucket_expr(c: Column, bounds: list) -> Column:
 
 def _lead_number(df: DataFrame, col: str) -> Column:
     dtype = dict(df.dtypes)[col]
-    if dtype in ("timestamp_ntz", "date"):
-        # Seconds from the epoch on the wall clock: monotone, no time zone involved.
-        return F.expr(
-            f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', CAST(`{col}` AS TIMESTAMP_NTZ))"
-        ).cast("double")
+    if dtype == "timestamp_ntz":
+        # Seconds on the wall clock: monotone, no time zone involved.
+        return (wall_clock_micros(col) / F.lit(1_000_000.0)).cast("double")
+    if dtype == "date":
+        return (F.unix_date(F.col(col)) * F.lit(86400.0)).cast("double")
     if dtype == "timestamp":
         return F.unix_micros(F.col(col)).cast("double")
     return F.col(col).cast("double")

@@ -31,9 +31,13 @@ def spread(df: DataFrame) -> DataFrame:
     row group would otherwise run in a single task.  Large inputs already
     have more partitions than cores, and are left as they are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+    except Exception:
+        # Sessions without RDD access keep the input partitioning.
+        return df
     return df
 
 

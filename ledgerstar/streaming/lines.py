@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgerstar.functions.parsing import parse_timestamp
+from ledgerstar.functions.parsing import parse_timestamp, wall_clock_micros
 from ledgerstar.operators.keys import keep_latest
 from ledgerstar.plans.staging import STAGED_LINE_COLUMNS, stage_doc_lines
 from ledgerstar.session import join_path, path_exists, read_marker, write_marker
@@ -60,7 +60,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def _ext_micros():
     """Microseconds since the epoch on the wall clock: a time-zone-free version order."""
-    return F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', extracted_at)")
+    return wall_clock_micros("extracted_at")
 
 
 def line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:

@@ -104,3 +104,19 @@ def test_snapshot_isolates_unreadable_tables(spark, tmp_path):
     # A made-up address: no database answers it, so every table is reported as failed.
     report = snapshot_database(spark, "jdbc:none://made-up", ["a", "b"], str(tmp_path), {}).collect()
     assert [(r["table_name"], r["status"]) for r in report] == [("a", "failed"), ("b", "failed")]
+
+
+def test_wall_clock_order_ignores_session_time_zone(spark):
+    from ledgerstar.functions.parsing import wall_clock_micros
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        # Times inside a daylight-saving gap and overlap, plus a fraction of a second.
+        times = [dt.datetime(2023, 3, 26, 1, 59, 59), dt.datetime(2023, 3, 26, 2, 30), dt.datetime(2023, 3, 26, 3, 0),
+                 dt.datetime(2023, 10, 29, 2, 30), dt.datetime(1900, 1, 1, 0, 0, 0, 250000)]
+        df = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz")
+        got = [(r.t, r.m) for r in df.select("t", wall_clock_micros("t").alias("m")).collect()]
+        assert all(m == int((t - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000) for t, m in got)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
