@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
-
 from ledgerstar.operators.dimensions import build_dimension
 from ledgerstar.operators.graph import connected_components, resolve_successors
 from ledgerstar.operators.joins import pair_by_occurrence, resolve_key
@@ -157,4 +155,3 @@ def test_no_python_udf_in_star_plan(spark, sf001):
     plan = net_sales_by_family_year_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert F is not None

@@ -42,7 +42,6 @@ def test_streams_survive_a_restart(spark, sf001):
     assert spark_rows(S.staged_lines_table(spark, jobs["stage"][1])) == spark_rows(staged)
     latest = latest_line_versions(staged).select(*S.UPSERT_COLUMNS)
     assert spark_rows(S.current_lines(spark, jobs["upsert"][1])) == spark_rows(latest)
-    days = (latest.where(F.col("dl_datebl").isNotNull() if "dl_datebl" in latest.columns else F.lit(True)))
     full = latest_line_versions(staged).where(F.col("dl_datebl").isNotNull()).groupBy(
         F.to_date("dl_datebl").alias("delivery_day")).agg(F.count(F.lit(1)).alias("lines"),
                                                           F.sum("dl_montantht").cast("decimal(38,6)").alias("net_amount"))
@@ -51,4 +50,3 @@ def test_streams_survive_a_restart(spark, sf001):
     assert sum(r["rows"] for r in monitor.values()) == raw.count()
     for r in monitor.values():
         assert r["rows"] == r["new_lines"] + r["copies"] + r["corrections"]
-    assert days is not None

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import duckdb
-
 from compare import duck_connection, spark_rows
 from ledgerstar.operators.merge import read_current
 from ledgerstar.plans import discovery, payers, profiling, warehouse
@@ -90,7 +88,6 @@ def test_approximate_profiles_within_bounds(spark, sf01):
     assert approx.keys() == exact_overlap.keys()
     for k, exact in exact_overlap.items():
         assert abs(approx[k] - exact) <= max(0.1 * exact, 20)
-    assert isinstance(con, duckdb.DuckDBPyConnection)
 
 
 def test_payer_resolution_matches_walks(spark, odd):
