@@ -110,3 +110,46 @@ def test_payer_resolution_matches_walks(spark, odd):
         return cur, len(order) - 1
 
     assert got == {n: walk(n) for n in first}
+
+
+def test_join_paths_match_a_depth_first_walk(spark, sf001):
+    from ledgerstar.plans import catalog
+
+    significant = catalog.significant_catalog(catalog.column_catalog(read_table(spark, sf001, "schema_columns")),
+                                              read_table(spark, sf001, "erp_tables"))
+    edges = [tuple(r) for r in catalog.shared_column_edges(significant).collect()]
+    family = {r["table_name"]: r["family"] for r in catalog.classify_tables(significant).collect()}
+    prio_cols = list(catalog.PRIORITY_COLUMNS)
+
+    def col_prio(c):
+        return prio_cols.index(c) if c in prio_cols else len(prio_cols)
+
+    out = {}
+    for src, dst, col in edges:
+        out.setdefault(src, []).append((catalog.FAMILY_PRIORITY.get(family.get(dst), catalog.UNLISTED_FAMILY_PRIORITY),
+                                        col_prio(col), dst))
+    for v in out.values():
+        v.sort()
+    with_priority = sorted({s for s, _, c in edges if c in prio_cols})
+    starts = with_priority + sorted(set(out) - set(with_priority))
+    found = []
+
+    def walk(path):
+        if len(found) >= 5 or len(path) > 7:
+            return
+        if len(path) >= 2:
+            found.append(list(path))
+        if len(path) == 7:
+            return
+        for _, _, nxt in out.get(path[-1], []):
+            if nxt not in path:
+                walk(path + [nxt])
+            if len(found) >= 5:
+                return
+
+    for s in starts:
+        walk([s])
+        if len(found) >= 5:
+            break
+    got = [list(r["path"]) for r in catalog.join_paths_job(spark, sf001).orderBy("rank").collect()]
+    assert got == found[:5]
