@@ -249,7 +249,9 @@ def _label_case() -> str:
     return f"CASE {_sql.trim('f.fa_intitule')} {cases} END"
 
 
-SALES_STAR_CTES = f"""WITH {_sql.staged_lines_cte()},
+def sales_star_ctes(line_filter: str | None = None) -> str:
+    """The sales star as DuckDB CTEs (sl, w, fam_dim, art_dim, cust_dim, date_dim, fact)."""
+    return f"""WITH {_sql.staged_lines_cte(line_filter)},
 w AS (
   SELECT sl.dl_no AS line_no, {_sql.blank_null('a.fa_codefamille')} AS customer_family,
          {_sql.blank_null('sl.ct_num')} AS customer_code, {_sql.blank_null('c.ct_intitule')} AS customer_name,
@@ -316,6 +318,9 @@ fact AS (
   LEFT JOIN date_dim dd ON w.delivery_date = dd.date_key
 )"""
 
+
+SALES_STAR_CTES = sales_star_ctes()
+
 SALES_WIDE_SQL = SALES_STAR_CTES + "\nSELECT * EXCLUDE (lp, ap, cp) FROM w"
 SALES_FAMILY_DIM_SQL = SALES_STAR_CTES + "\nSELECT * FROM fam_dim"
 SALES_ARTICLE_DIM_SQL = SALES_STAR_CTES + "\nSELECT * FROM art_dim"

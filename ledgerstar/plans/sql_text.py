@@ -48,8 +48,11 @@ def ts(x: str) -> str:
 DELIVERY_NOTE_RE2 = r"(?i)LIVREES?\s+PAR\s+BL\s*(N°?|N)?\s*(\d+)"
 
 
-def staged_lines_cte() -> str:
-    """Staged lines: reference filter, typed dates and numbers, recovered delivery numbers."""
+def staged_lines_cte(extra_where: str | None = None) -> str:
+    """Staged lines: reference filter, typed dates and numbers, recovered delivery numbers.
+
+    ``extra_where`` restricts the raw lines further (a condition on raw columns).
+    """
     return f"""sl AS (
   SELECT dl_no, do_piece, do_ref, {ts('do_date')} AS do_date, ct_num, ar_ref, ac_refclient, af_reffourniss,
          dl_design,
@@ -60,7 +63,7 @@ def staged_lines_cte() -> str:
          {dec('dl_prixunitaire')} AS dl_prixunitaire, {dec('dl_montantht')} AS dl_montantht,
          extracted_at, row_pos
   FROM doc_lines
-  WHERE NOT ({blank('ac_refclient')} AND {blank('af_reffourniss')})
+  WHERE NOT ({blank('ac_refclient')} AND {blank('af_reffourniss')}){f" AND ({extra_where})" if extra_where else ""}
 )"""
 
 
