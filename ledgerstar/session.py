@@ -8,8 +8,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: ANSI casts, UTC wall clock, adaptive execution
-# with skew splitting for hot accounts and documents.
+# with skew splitting for hot accounts and documents, and removal of
+# checkpoint files once the data they hold is no longer referenced.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
