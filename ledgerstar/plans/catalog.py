@@ -79,6 +79,13 @@ def column_catalog(schema_columns: DataFrame) -> DataFrame:
     return cleaned.select("table_name", F.row_number().over(w).cast("int").alias("position"), "column_name")
 
 
+def catalog_from_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """The column catalog of DataFrames: their column names in schema order, positions from 1."""
+    # Schemas are metadata: one row per column of the given tables.
+    rows = [(name, i + 1, col) for name, df in tables.items() for i, col in enumerate(df.columns)]
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string")
+
+
 def significant_catalog(catalog: DataFrame, census: DataFrame, min_rows: int = 100) -> DataFrame:
     """Catalog rows of tables with more than ``min_rows`` rows, names lower-cased."""
     big = census.where(F.col("row_count") > min_rows).select("table_name")

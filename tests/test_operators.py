@@ -155,3 +155,12 @@ def test_no_python_udf_in_star_plan(spark, sf001):
     plan = net_sales_by_family_year_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_catalog_from_tables(spark):
+    from ledgerstar.plans.catalog import catalog_from_tables
+
+    a = spark.createDataFrame([(1, "x")], "ar_ref int, name string")
+    b = spark.createDataFrame([(1,)], "ct_num int")
+    got = [tuple(r) for r in catalog_from_tables(spark, {"A": a, "B": b}).collect()]
+    assert got == [("A", 1, "ar_ref"), ("A", 2, "name"), ("B", 1, "ct_num")]
