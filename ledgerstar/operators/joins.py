@@ -55,9 +55,13 @@ def resolve_key(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, id
 
 
 def restrict_to_shared(a: DataFrame, b: DataFrame, key_a: str, key_b: str) -> tuple[DataFrame, DataFrame]:
-    """Rows of each side whose key occurs on the other side (semi joins; nulls never match)."""
-    kb = b.select(F.col(key_b).alias("_k")).where(F.col("_k").isNotNull())
-    ka = a.select(F.col(key_a).alias("_k")).where(F.col("_k").isNotNull())
+    """Rows of each side whose key occurs on the other side (semi joins; nulls never match).
+
+    Each side's keys are de-duplicated first (combined map-side), so a key
+    repeated on a third of the rows reaches the join as one row.
+    """
+    kb = b.select(F.col(key_b).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    ka = a.select(F.col(key_a).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     left = a.join(kb, a[key_a] == kb["_k"], "left_semi")
     right = b.join(ka, b[key_b] == ka["_k"], "left_semi")
     return left, right

@@ -68,7 +68,8 @@ def check_primary_key(df: DataFrame, table: str, key: str) -> DataFrame:
 def check_foreign_key(child: DataFrame, parent: DataFrame, name: str, child_col: str,
                       parent_col: str) -> DataFrame:
     """Distinct non-null child values without a parent row, with the child rows holding each."""
-    parents = parent.select(F.col(parent_col).cast("string").alias("value")).where(F.col("value").isNotNull())
+    parents = (parent.select(F.col(parent_col).cast("string").alias("value")).where(F.col("value").isNotNull())
+               .distinct())
     values = (child.select(F.col(child_col).cast("string").alias("value")).where(F.col("value").isNotNull())
               .groupBy("value").agg(F.count(F.lit(1)).alias("child_rows")))
     orphans = values.join(parents, "value", "left_anti")
