@@ -12,6 +12,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerstar.session import ensure_checkpoint_dir
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(node, component)``: component is the smallest node id of the undirected component.
@@ -19,6 +21,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     Min-label propagation: each round every node takes the smallest label
     among itself and its neighbours, until no label changes.
     """
+    ensure_checkpoint_dir(nodes.sparkSession)
     und = (edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
            .unionByName(edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
            .where(F.col("u") != F.col("v")).distinct()).checkpoint()
@@ -49,6 +52,7 @@ def resolve_successors(succ: DataFrame) -> DataFrame:
     Pointer doubling: round k knows the 2^k-th successor of every node, so
     log2(n) rounds of one self-join each cover any walk.
     """
+    ensure_checkpoint_dir(succ.sparkSession)
     n = succ.count()
     rounds = max(1, math.ceil(math.log2(max(n, 2)))) + 1
     # Level 0: one step; a stopping node points to itself with 0 links.

@@ -15,7 +15,7 @@ from ledgerstar.functions.text import trim_unicode
 from ledgerstar.operators.graph import connected_components
 from ledgerstar.operators.util import broadcast_small
 from ledgerstar.plans.profiling import size_class
-from ledgerstar.session import join_path, run_workspace
+from ledgerstar.session import ensure_checkpoint_dir, join_path, run_workspace
 from ledgerstar.sources.tables import read_table
 
 # Business groups of source tables, by lower-cased table name, in report order.
@@ -161,6 +161,7 @@ def join_paths(edges: DataFrame, families: DataFrame, k: int = 5, max_edges: int
     joins instead of a walk over the whole graph.  Each level (k rows) is
     checkpointed, so the plan stays linear in the number of levels.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     fam = families.select(F.col("table_name").alias("dst"), _family_priority("family").alias("_fp"))
     hops = (edges.join(broadcast_small(fam), "dst", "left")
             .select("src", "dst", F.struct(F.coalesce("_fp", F.lit(UNLISTED_FAMILY_PRIORITY)).alias("a"),
@@ -188,6 +189,7 @@ def join_paths(edges: DataFrame, families: DataFrame, k: int = 5, max_edges: int
 
 def path_neighbourhood(edges: DataFrame, paths: DataFrame) -> DataFrame:
     """Edges among the tables on the paths and their direct neighbours."""
+    ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.checkpoint()
     on_path = paths.select(F.explode("path").alias("node")).distinct()
     touching = (edges.join(on_path, edges["src"] == on_path["node"], "left_semi").select(F.col("dst").alias("node"))

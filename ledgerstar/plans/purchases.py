@@ -21,6 +21,7 @@ from ledgerstar.operators.predicates import starts_with_word
 from ledgerstar.operators.util import broadcast_small
 from ledgerstar.plans import sql_text as _sql
 from ledgerstar.plans.staging import stage_doc_headers, stage_doc_lines
+from ledgerstar.session import ensure_checkpoint_dir
 from ledgerstar.sources.tables import read_table
 
 PURCHASE_CATEGORY_WORD = "Achats"
@@ -153,6 +154,8 @@ class PurchasesStar:
 
     def __init__(self, headers, lines, articles, families, accounts, materialize: bool = True):
         ordered = purchases_wide_ordered(headers, lines, articles, families, accounts)
+        if materialize:
+            ensure_checkpoint_dir(ordered.sparkSession)
         self.ordered = ordered.checkpoint() if materialize else ordered
         self._cache: dict[str, DataFrame] = {}
 

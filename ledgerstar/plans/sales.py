@@ -19,6 +19,7 @@ from ledgerstar.operators.joins import resolve_key
 from ledgerstar.operators.util import broadcast_small
 from ledgerstar.plans import sql_text as _sql
 from ledgerstar.plans.staging import stage_doc_lines, stage_lines_flagged
+from ledgerstar.session import ensure_checkpoint_dir
 from ledgerstar.sources.tables import read_table
 
 # Family label implied by a sub-family label when the family's own label is blank.
@@ -154,6 +155,8 @@ class SalesStar:
     def __init__(self, lines: DataFrame, articles: DataFrame, families: DataFrame, accounts: DataFrame,
                  materialize: bool = True):
         ordered = sales_wide_ordered(lines, articles, families, accounts)
+        if materialize:
+            ensure_checkpoint_dir(ordered.sparkSession)
         self.ordered = ordered.checkpoint() if materialize else ordered
         self._dims: dict[str, DataFrame] = {}
 
