@@ -7,6 +7,8 @@ rules drive the streaming staging job.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,29 +140,34 @@ def remove_own_output(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def stage_table(spark: SparkSession, name: str, df: DataFrame, staging_zone: str) -> tuple:
+    """Stage one raw table into ``staging_zone/<name>``; returns its report row."""
+    rows_in = None
+    try:
+        seen = Observation(f"rows_in_{name}_{abs(hash(staging_zone))}")
+        counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+        staged = STAGE_RULES.get(name, stage_master)(counted)
+        path = join_path(staging_zone, name)
+        rows_out = write_table(staged, path)
+        rows_in = int(seen.get["rows"])
+        if rows_out == 0:
+            remove_own_output(spark, path)
+            return (name, rows_in, 0, "skipped")
+        return (name, rows_in, rows_out, "written")
+    except Exception:
+        return (name, rows_in, None, "failed")
+
+
 def stage_all_tables(spark: SparkSession, raw: dict[str, DataFrame], staging_zone: str) -> DataFrame:
     """Stage every raw table into ``staging_zone/<name>``; report rows in, rows out and status.
 
-    A table with no rows left is not kept ('skipped'); a failing table is
-    reported ('failed') without stopping the others.
+    Tables are staged as concurrent Spark jobs.  A table with no rows left is
+    not kept ('skipped'); a failing table is reported ('failed') without
+    stopping the others.
     """
-    report = []
-    for name, df in raw.items():
-        rows_in = None
-        try:
-            seen = Observation(f"rows_in_{name}_{abs(hash(staging_zone))}")
-            counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-            staged = STAGE_RULES.get(name, stage_master)(counted)
-            path = join_path(staging_zone, name)
-            rows_out = write_table(staged, path)
-            rows_in = int(seen.get["rows"])
-            if rows_out == 0:
-                remove_own_output(spark, path)
-                report.append((name, rows_in, 0, "skipped"))
-            else:
-                report.append((name, rows_in, rows_out, "written"))
-        except Exception:
-            report.append((name, rows_in, None, "failed"))
+    with ThreadPoolExecutor(max_workers=max(1, len(raw))) as pool:
+        futures = [pool.submit(stage_table, spark, name, df, staging_zone) for name, df in raw.items()]
+    report = [f.result() for f in futures]
     return spark.createDataFrame(report, "table_name string, rows_in bigint, rows_out bigint, status string")
 
 

@@ -15,6 +15,8 @@ once and lineage never spans stages.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +90,17 @@ class Zones:
         return join_path(self.root, "_stages", stage)
 
 
+def write_concurrently(outputs: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
+    """Write independent tables as concurrent Spark jobs; returns rows written per name.
+
+    Small dimension builds are dominated by per-stage latency, so running
+    them side by side keeps the executors busy.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
+        futures = {name: pool.submit(write_table, df, path) for name, (df, path) in outputs.items()}
+    return {name: f.result() for name, f in futures.items()}
+
+
 def _report(spark: SparkSession, rows, schema: str) -> DataFrame:
     # One row per table of a fixed list: a bounded report, built on the driver.
     return spark.createDataFrame(rows, schema)
@@ -109,19 +122,21 @@ def build_sales_star(spark: SparkSession, staged: dict[str, DataFrame], zones: Z
     ordered = S.sales_wide_ordered(staged["doc_lines"], staged["articles"], staged["families"], staged["accounts"])
     write_table(ordered, zones.processed("sales", "wide"))
     wide = spark.read.parquet(zones.processed("sales", "wide"))
-    counts = {}
-    counts["family"] = write_table(S.sales_family_dim(wide), zones.processed("sales", "family"))
+    # Family, customer and date do not depend on each other: written as concurrent jobs.
+    counts = write_concurrently({
+        "family": (S.sales_family_dim(wide), zones.processed("sales", "family")),
+        "customer": (S.sales_customer_dim(wide), zones.processed("sales", "customer")),
+        "date": (S.sales_date_dim(wide), zones.processed("sales", "date")),
+    })
     family = spark.read.parquet(zones.processed("sales", "family"))
     counts["article"] = write_table(S.sales_article_dim(wide, family), zones.processed("sales", "article"))
-    counts["customer"] = write_table(S.sales_customer_dim(wide), zones.processed("sales", "customer"))
-    counts["date"] = write_table(S.sales_date_dim(wide), zones.processed("sales", "date"))
     dims = {t: spark.read.parquet(zones.processed("sales", t)) for t in ("customer", "article", "date")}
     fact = resolve_key(wide, dims["customer"], "customer_code", "customer_code", "customer_id")
     fact = resolve_key(fact, dims["article"], "article_code", "article_code", "article_id")
     fact = resolve_key(fact, dims["date"], "delivery_date", "date_key", "date_id")
     # The wide-table order stays next to the fact so loads can pick "first" rows.
     counts["fact"] = write_table(fact.select(*S.SALES_FACT_COLUMNS, *S.WIDE_ORDER), zones.processed("sales", "fact"))
-    return counts
+    return {t: counts[t] for t in SALES_TABLES}
 
 
 def build_purchases_star(spark: SparkSession, staged: dict[str, DataFrame], zones: Zones) -> dict[str, int]:
@@ -130,13 +145,14 @@ def build_purchases_star(spark: SparkSession, staged: dict[str, DataFrame], zone
                                        staged["families"], staged["accounts"])
     write_table(ordered, zones.processed("purchases", "wide"))
     wide = spark.read.parquet(zones.processed("purchases", "wide"))
-    counts = {}
-    counts["family"] = write_table(P.purchases_family_dim(wide), zones.processed("purchases", "family"))
+    counts = write_concurrently({
+        "family": (P.purchases_family_dim(wide), zones.processed("purchases", "family")),
+        "supplier": (P.supplier_dim(wide), zones.processed("purchases", "supplier")),
+        "date": (P.purchases_date_dim(wide), zones.processed("purchases", "date")),
+        "shipping": (P.shipping_dim(wide), zones.processed("purchases", "shipping")),
+    })
     family = spark.read.parquet(zones.processed("purchases", "family"))
     counts["article"] = write_table(P.purchases_article_dim(wide, family), zones.processed("purchases", "article"))
-    counts["supplier"] = write_table(P.supplier_dim(wide), zones.processed("purchases", "supplier"))
-    counts["date"] = write_table(P.purchases_date_dim(wide), zones.processed("purchases", "date"))
-    counts["shipping"] = write_table(P.shipping_dim(wide), zones.processed("purchases", "shipping"))
     dims = {t: spark.read.parquet(zones.processed("purchases", t)) for t in ("date", "supplier", "article", "shipping")}
     fact = resolve_key(wide, dims["date"], "purchase_date", "date_key", "date_id")
     fact = resolve_key(fact, dims["supplier"], "supplier_code", "supplier_code", "supplier_id")
@@ -144,7 +160,7 @@ def build_purchases_star(spark: SparkSession, staged: dict[str, DataFrame], zone
     fact = resolve_key(fact, dims["shipping"], "shipping_label", "shipping_label", "shipping_id")
     counts["fact"] = write_table(fact.select(*P.PURCHASES_FACT_COLUMNS, "_header_pos"),
                                  zones.processed("purchases", "fact"))
-    return counts
+    return {t: counts[t] for t in PURCHASES_TABLES}
 
 
 def read_staged(spark: SparkSession, zones: Zones, names=EXTRACT_TABLES) -> dict[str, DataFrame]:
@@ -159,11 +175,14 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], zones: Zones
     """Stage every table, then build both stars; a failing star does not stop the other."""
     stage_from_raw(spark, raw, zones)
     staged = read_staged(spark, zones)
+    builds = (("sales", build_sales_star), ("purchases", build_purchases_star))
+    # The two stars read the same staging tables and nothing of each other: concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+        futures = [(star, pool.submit(build, spark, staged, zones)) for star, build in builds]
     rows = []
-    for star, build in (("sales", build_sales_star), ("purchases", build_purchases_star)):
+    for star, future in futures:
         try:
-            for table, count in build(spark, staged, zones).items():
-                rows.append((star, table, count))
+            rows.extend((star, table, count) for table, count in future.result().items())
         except Exception:
             continue
     return _report(spark, rows, "star string, table_name string, row_count bigint")
