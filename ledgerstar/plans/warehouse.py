@@ -188,30 +188,40 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], zones: Zones
     return _report(spark, rows, "star string, table_name string, row_count bigint")
 
 
+def load_target(spark: SparkSession, zones: Zones, star: str, table: str, key, order, mode: str):
+    """Load one processed table into the warehouse; returns its report row, or None when skipped."""
+    path = zones.processed(star, table)
+    if not path_exists(spark, path):
+        return None
+    df = spark.read.parquet(path)
+    counts = natural_key_counts(df, list(key))
+    if counts.rows_read == 0:
+        return None
+    batch = enforce_natural_key(df, list(key), list(order)).select(*STAR_COLUMNS[(star, table)])
+    target = zones.warehouse(star, table)
+    if mode == "append":
+        append_table(spark, target, batch, list(key))
+    else:
+        upsert_table(spark, target, batch, list(key))
+    return (star, table, counts.rows_read, counts.rows_dropped, counts.rows_kept)
+
+
 def load_warehouse(spark: SparkSession, zones: Zones, contracts=LOAD_CONTRACTS) -> DataFrame:
     """Load processed star tables by natural key, dimensions before facts.
 
     Each target drops null-key rows and keeps the first row per key, then is
     upserted (a new table version) or, for append targets, receives only keys
-    not loaded yet.  Missing or empty inputs are skipped.
+    not loaded yet.  Missing or empty inputs are skipped.  All dimensions load
+    as concurrent jobs; the facts load after every dimension is in place.
     """
-    ordered = sorted(contracts, key=lambda c: (c[1] == "fact", c[0] != "sales"))
+    phases = [[c for c in contracts if c[1] != "fact"], [c for c in contracts if c[1] == "fact"]]
     rows = []
-    for star, table, key, order, mode in ordered:
-        path = zones.processed(star, table)
-        if not path_exists(spark, path):
-            continue
-        df = spark.read.parquet(path)
-        counts = natural_key_counts(df, list(key))
-        if counts.rows_read == 0:
+    for phase in phases:
+        if not phase:
             continue
-        batch = enforce_natural_key(df, list(key), list(order)).select(*STAR_COLUMNS[(star, table)])
-        target = zones.warehouse(star, table)
-        if mode == "append":
-            append_table(spark, target, batch, list(key))
-        else:
-            upsert_table(spark, target, batch, list(key))
-        rows.append((star, table, counts.rows_read, counts.rows_dropped, counts.rows_kept))
+        with ThreadPoolExecutor(max_workers=len(phase)) as pool:
+            futures = [pool.submit(load_target, spark, zones, *c) for c in phase]
+        rows.extend(r for r in (f.result() for f in futures) if r is not None)
     return _report(spark, rows, "star string, table_name string, rows_read bigint, rows_dropped bigint, "
                                 "rows_written bigint")
 
