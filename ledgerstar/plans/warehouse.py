@@ -49,8 +49,8 @@ STAR_COLUMNS = {
     ("purchases", "fact"): P.PURCHASES_FACT_COLUMNS,
 }
 
-# Load contract per target: natural key, order for "first row", and write mode.
-LOAD_CONTRACTS = (
+# Load rule per target: natural key, order for "first row", and write mode.
+LOAD_TARGETS = (
     ("sales", "family", ("family_code",), ("family_id",), "upsert"),
     ("sales", "article", ("article_code",), ("article_id",), "upsert"),
     ("sales", "customer", ("customer_code",), ("customer_id",), "upsert"),
@@ -206,7 +206,7 @@ def load_target(spark: SparkSession, zones: Zones, star: str, table: str, key, o
     return (star, table, counts.rows_read, counts.rows_dropped, counts.rows_kept)
 
 
-def load_warehouse(spark: SparkSession, zones: Zones, contracts=LOAD_CONTRACTS) -> DataFrame:
+def load_warehouse(spark: SparkSession, zones: Zones, targets=LOAD_TARGETS) -> DataFrame:
     """Load processed star tables by natural key, dimensions before facts.
 
     Each target drops null-key rows and keeps the first row per key, then is
@@ -214,7 +214,7 @@ def load_warehouse(spark: SparkSession, zones: Zones, contracts=LOAD_CONTRACTS)
     not loaded yet.  Missing or empty inputs are skipped.  All dimensions load
     as concurrent jobs; the facts load after every dimension is in place.
     """
-    phases = [[c for c in contracts if c[1] != "fact"], [c for c in contracts if c[1] == "fact"]]
+    phases = [[c for c in targets if c[1] != "fact"], [c for c in targets if c[1] == "fact"]]
     rows = []
     for phase in phases:
         if not phase:
@@ -376,7 +376,7 @@ CSV_EXTRACT_ROUND_TRIP_SQL = "\nUNION ALL\n".join(
 
 def _load_sql() -> str:
     parts = []
-    for star, table, key, _order, _mode in LOAD_CONTRACTS:
+    for star, table, key, _order, _mode in LOAD_TARGETS:
         source = {("sales", "family"): "fam_dim", ("sales", "article"): "art_dim", ("sales", "customer"): "cust_dim",
                   ("sales", "date"): "date_dim", ("sales", "fact"): "fact"}.get((star, table)) if star == "sales" else \
             {"family": "fam_dim", "article": "art_dim", "supplier": "sup_dim", "date": "date_dim",
