@@ -153,3 +153,22 @@ def test_join_paths_match_a_depth_first_walk(spark, sf001):
             break
     got = [list(r["path"]) for r in catalog.join_paths_job(spark, sf001).orderBy("rank").collect()]
     assert got == found[:5]
+
+
+def test_paired_rows_equal_pairing_rows(spark, sf001):
+    overlaps = discovery.discover_join_keys_job(spark, sf001)
+    paired = (overlaps.where("base_column = 'do_piece' AND target_table = 'doc_lines' AND target_column = 'do_piece'")
+              .first()["paired_rows"])
+    assert paired == discovery.pair_by_occurrence_job(spark, sf001).count()
+
+
+def test_star_survives_repartitioning(spark, sf001):
+    from ledgerstar.plans.sales import SalesStar
+    from ledgerstar.plans.staging import stage_doc_lines
+
+    masters = [read_table(spark, sf001, t) for t in ("articles", "families", "accounts")]
+    lines = stage_doc_lines(read_table(spark, sf001, "doc_lines"))
+    one = SalesStar(lines.repartition(1), *masters)
+    many = SalesStar(lines.repartition(13, "ct_num"), *masters)
+    for name in ("family", "article", "customer", "date", "fact"):
+        assert spark_rows(getattr(one, name)) == spark_rows(getattr(many, name))
