@@ -120,3 +120,30 @@ def test_wall_clock_order_ignores_session_time_zone(spark):
         assert all(m == int((t - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000) for t, m in got)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _decimal_rule(text):
+    import re
+    from decimal import ROUND_HALF_UP, Decimal as D
+
+    if text is None:
+        return None
+    t = text.strip(" \t\n\r\f\v ")
+    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", t):
+        return None
+    value = D(t).quantize(D("0.000001"), rounding=ROUND_HALF_UP)
+    return value if abs(value) < D(10) ** 14 else None
+
+
+def test_parse_decimal_matches_rule_on_random_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    text = st.one_of(st.none(), st.text(alphabet="0123456789.+-, e \t", max_size=22))
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(text, min_size=50, max_size=200))
+    def check(values):
+        assert one_col(spark, values, parse_decimal) == [_decimal_rule(v) for v in values]
+
+    check()
