@@ -44,10 +44,12 @@ def parse_timestamp(c) -> Column:
     def part(pos: int, length: int) -> Column:
         return F.substring(t, pos, length).cast("int")
 
+    # make_timestamp_ntz would roll a second of 60 into the next minute; such text is invalid.
     return F.when(
         t.rlike(TIMESTAMP_TEXT),
-        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
-                                 part(18, 2).cast("decimal(16,6)")),
+        F.when(part(18, 2) < 60,
+               F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                                        part(18, 2).cast("decimal(16,6)"))),
     )
 
 

@@ -147,3 +147,52 @@ def test_parse_decimal_matches_rule_on_random_text(spark):
         assert one_col(spark, values, parse_decimal) == [_decimal_rule(v) for v in values]
 
     check()
+
+
+def _whole_rule(text):
+    import re
+    from decimal import Decimal as D
+
+    if text is None:
+        return None
+    t = text.strip(" \t\n\r\f\v ")
+    if not re.fullmatch(r"[+-]?[0-9]+(\.0*)?", t):
+        return None
+    return str(int(D(t)))
+
+
+def _timestamp_rule(text):
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" \t\n\r\f\v ")
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", t):
+        return None
+    try:
+        return dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+
+
+def test_whole_numbers_and_timestamps_match_rules_on_random_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    numbers = st.one_of(st.none(), st.text(alphabet="0123456789.+- B", max_size=12))
+    digits = st.integers(min_value=0, max_value=9).map(str)
+    stamps = st.one_of(
+        st.none(),
+        st.builds(lambda y, mo, d, h, mi, s, pad: f"{pad}{y:04d}-{mo:02d}-{d:02d} {h:02d}:{mi:02d}:{s:02d}{pad}",
+                  st.integers(1, 2999), st.integers(0, 13), st.integers(0, 32), st.integers(0, 24),
+                  st.integers(0, 60), st.integers(0, 60), st.sampled_from(["", " ", "\t"])),
+        # Year 0000 exists in Spark's proleptic calendar but not in Python's datetime.
+        st.text(alphabet="0123456789-: /", max_size=20).filter(lambda v: not v.strip().startswith("0000")), digits)
+
+    @settings(max_examples=4, deadline=None)
+    @given(st.lists(numbers, min_size=50, max_size=150), st.lists(stamps, min_size=50, max_size=150))
+    def check(num_values, ts_values):
+        assert one_col(spark, num_values, whole_number_text) == [_whole_rule(v) for v in num_values]
+        assert one_col(spark, ts_values, parse_timestamp) == [_timestamp_rule(v) for v in ts_values]
+
+    check()
