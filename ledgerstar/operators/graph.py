@@ -15,29 +15,31 @@ from pyspark.sql import functions as F
 from ledgerstar.session import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)``: component is the smallest node id of the undirected component.
 
-    Min-label propagation: each round every node takes the smallest label
-    among itself and its neighbours, until no label changes.
+    Each round every node takes the smallest label among itself and its
+    neighbours, then the label of the node it now points to.  The second step
+    halves the way left, so long chains need few rounds.  The loop ends when
+    no label changes.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     und = (edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
            .unionByName(edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
            .where(F.col("u") != F.col("v")).distinct()).checkpoint()
     labels = nodes.select("node", F.col("node").alias("component")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = (und.join(labels.withColumnRenamed("node", "v"), "v")
                    .groupBy(F.col("u").alias("node")).agg(F.min("component").alias("offer")))
-        nxt = (labels.join(offered, "node", "left")
-               .select("node", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                       (F.coalesce("offer", "component") < F.col("component")).alias("_changed")))
-        nxt = nxt.checkpoint()
-        changed = nxt.where("_changed").limit(1).count()
-        labels = nxt.drop("_changed")
-        if changed == 0:
-            break
-    return labels
+        lower = labels.join(offered, "node", "left").select(
+            "node", F.least("component", F.coalesce("offer", "component")).alias("towards"),
+            F.col("component").alias("_before"))
+        heads = labels.select(F.col("node").alias("towards"), F.col("component").alias("_next"))
+        labels = (lower.join(heads, "towards")
+                  .select("node", F.least("towards", "_next").alias("component"), "_before").checkpoint())
+        if labels.where(F.col("component") < F.col("_before")).isEmpty():
+            return labels.drop("_before")
+        labels = labels.drop("_before")
 
 
 def resolve_successors(succ: DataFrame) -> DataFrame:
