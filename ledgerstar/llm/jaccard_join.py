@@ -26,11 +26,12 @@ from ledgerstar.operators.graph import connected_components
 #: Counters of the frequency sketch: its size is the same for any corpus.
 COUNTERS = 1 << 18
 _SEGMENTS = 8
-#: Longest extension of a prefix, and cost of comparing two documents in list entries read.
-MOST_MATCHES = 12
-COMPARE_COST = 20
+#: By how much of its size a set may lengthen its prefix, and how often an ordinary shingle is expected elsewhere.
+EXTENSIONS = (0.0, 1 / 64, 1 / 32, 1 / 16, 1 / 8, 1 / 4)
+RECURRENCE = 0.06
 #: Documents of one group compared in one task; larger groups are compared part by part.
 GROUP_SIZE = 1500
+_MEMBER = np.dtype([("sign", "<u8"), ("size", "<u4"), ("matches", "<u4")])
 
 
 def shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,23 +103,22 @@ def token_sets(texts_: pa.Array, size: int, classes: np.ndarray) -> tuple[np.nda
 def prefixes(tokens: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Length of each set's prefix and how many shared tokens in it call for a comparison.
 
-    The expected cost of a prefix is that of reading the lists of its tokens
-    and of comparing the documents found often enough there.
+    A longer prefix costs its tokens; a shorter one lets more documents through
+    that share a passage only, and each costs a comparison of whole sets.
     """
     size = np.diff(bounds)
     overlap = (percent * size + 99) // 100
-    cost = np.concatenate([[0.0], np.cumsum(np.exp2((tokens >> np.uint64(58)).astype(np.float64)) - 1)])
-    matches = np.minimum(1, size)
-    length = np.where(size > 0, size - overlap + 1, 0)
-    best = np.full(len(size), np.inf)
-    for l in range(1, MOST_MATCHES + 1):
+    elsewhere = np.exp2((tokens >> np.uint64(58)).astype(np.float64)) - 1 + RECURRENCE
+    elsewhere = np.concatenate([[0.0], np.cumsum(elsewhere)])
+    matches, length, best = np.zeros(len(size), np.int64), np.zeros(len(size), np.int64), np.full(len(size), np.inf)
+    for part in EXTENSIONS:
+        l = np.maximum((part * size).astype(np.int64), 1)
         end = size - overlap + l
         fits = (l <= overlap) & (size > 0)
-        read = cost[bounds[:-1] + np.where(fits, end, 0)] - cost[bounds[:-1]]
-        total = np.where(fits, read + COMPARE_COST * read / l, np.inf)
+        found = elsewhere[bounds[:-1] + np.where(fits, end, 0)] - elsewhere[bounds[:-1]]
+        total = np.where(fits, end + size * found / l, np.inf)
         better = total < best
-        best = np.where(better, total, best)
-        matches, length = np.where(better, l, matches), np.where(better, end, length)
+        best, matches, length = np.where(better, total, best), np.where(better, l, matches), np.where(better, end, length)
     return length, matches
 
 
@@ -142,42 +142,61 @@ def shingle_counts(docs: DataFrame, size: int, classes) -> DataFrame:
 
 
 def candidate_groups(docs: DataFrame, size: int, percent: int, classes) -> DataFrame:
-    """``(leader, doc_id)``: documents with a prefix token in common, filed under the first of them.
+    """``(leader, doc_id)``: documents of similar size with a prefix token in common, filed under one label.
 
-    Copies with equal sets are represented by the one with the smallest id.
+    The label stands for the first of them and their size.  Similar sets differ
+    in size by ``percent`` at most, so each set takes part in two steps of a
+    ladder of sizes, and any two similar ones meet in one.  Copies with equal
+    sets are represented by the one with the smallest id.
     """
     buckets = shuffle_width(docs.sparkSession)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = PrintWriter(buckets, np.uint64)
+        out = PrintWriter(buckets, _MEMBER)
         for batch in batches:
             for part in slices(batch, "text"):
                 tokens, bounds = token_sets(part.column("text"), size, classes.value)
-                length, _ = prefixes(tokens, bounds, percent)
+                length, matches = prefixes(tokens, bounds, percent)
                 doc = np.repeat(np.arange(part.num_rows), length)
                 at = np.arange(len(doc)) - np.repeat(np.cumsum(length) - length, length) + bounds[:-1][doc]
-                yield from out.add(mix(tokens[at]), int64s(part, "doc_id")[doc], _signatures(tokens, bounds, 1)[doc])
+                member = np.empty(part.num_rows, _MEMBER)
+                member["sign"], member["size"], member["matches"] = _signatures(tokens, bounds, 1), np.diff(bounds), matches
+                yield from out.add(mix(tokens[at]), int64s(part, "doc_id")[doc], member[doc])
         yield from out.flush()
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, ids, signs = gather_prints(batches, np.uint64)
+        keys, ids, members = gather_prints(batches, _MEMBER)
         _, sizes = lists(keys)
         several = np.repeat(sizes > 1, sizes)
-        keys, ids, signs = keys[several], ids[several], signs[several]
+        keys, ids, members = keys[several], ids[several], members[several]
+        step = np.floor(np.log(members["size"]) / np.log(100 / percent) + 1e-9).astype(np.uint64) if percent < 100 else members["size"].astype(np.uint64)
+        step = np.concatenate([step, step + np.uint64(1)])
+        keys, ids, signs = mix(np.tile(keys, 2) + mix(step)), np.tile(ids, 2), np.tile(members["sign"], 2)
         order = np.lexsort((ids, signs, keys))
-        keys, ids, signs = keys[order], ids[order], signs[order]
+        keys, ids, signs, step, need = keys[order], ids[order], signs[order], step[order], np.tile(members["matches"], 2)[order]
         first = np.r_[True, (keys[1:] != keys[:-1]) | (signs[1:] != signs[:-1])] if len(keys) else np.zeros(0, bool)
-        keys, ids = keys[first], ids[first]
+        keys, ids, step, need = keys[first], ids[first], step[first], need[first].astype(np.int64)
         starts, sizes = lists(keys)
         if not len(keys) or sizes.max() < 2:
             return
-        leader = np.repeat(np.minimum.reduceat(ids, starts), sizes)
+        leader = mix(np.minimum.reduceat(ids, starts).view(np.uint64) + mix(step[starts])).view(np.int64)
         several = np.repeat(sizes > 1, sizes)
-        pairs = np.unique(np.stack([leader[several], ids[several]]), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["leader", "doc_id"])
-
-    return (texts(docs).where(F.col("doc_id").isNotNull()).mapInArrow(emit, PRINTS_SCHEMA)
-            .repartitionById(buckets, "bucket").mapInArrow(match, "leader long, doc_id long").distinct())
+        leader, step, ids = np.repeat(leader, sizes)[several], step[several], ids[several]
+        need = np.repeat(np.minimum.reduceat(need, starts), sizes)[several]
+        order = np.lexsort((leader, ids))
+        leader, step, ids, need = leader[order], step[order], ids[order], need[order]
+        heads = np.flatnonzero(np.r_[True, (leader[1:] != leader[:-1]) | (ids[1:] != ids[:-1])])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(leader[heads]), pa.array(ids[heads]), pa.array(step[heads].astype(np.int32)),
+             pa.array(np.diff(np.r_[heads, len(ids)])), pa.array(np.minimum.reduceat(need, heads))],
+            ["leader", "doc_id", "step", "hits", "need"])
+
+    found = (texts(docs).where(F.col("doc_id").isNotNull()).mapInArrow(emit, PRINTS_SCHEMA)
+             .repartitionById(buckets, "bucket").mapInArrow(match, "leader long, doc_id long, step int, hits long, need long"))
+    # A similar document shares at least ``need`` tokens, so a set with fewer shared ones in all has none.
+    found = written(found.groupBy("doc_id", "step", "leader").agg(F.sum("hits").alias("hits"), F.min("need").alias("need")), "hits")
+    enough = found.groupBy("doc_id", "step").agg(F.sum("hits").alias("hits"), F.min("need").alias("need")).where("hits >= need")
+    return found.join(enough.select("doc_id", "step"), ["doc_id", "step"], "left_semi").select("leader", "doc_id")
 
 
 def _overlaps(tokens: np.ndarray, owner: np.ndarray, count: int, block: int = 4096) -> np.ndarray:
