@@ -31,6 +31,7 @@ EXTENSIONS = (0.0, 1 / 64, 1 / 32, 1 / 16, 1 / 8, 1 / 4)
 RECURRENCE = 0.06
 #: Documents of one group compared in one task; larger groups are compared part by part.
 GROUP_SIZE = 1500
+_HIT = np.dtype([("leader", "<i8"), ("hits", "<u4"), ("need", "<u4"), ("step", "<u2")])
 _MEMBER = np.dtype([("sign", "<u8"), ("size", "<u4"), ("matches", "<u4")])
 
 
@@ -186,17 +187,37 @@ def candidate_groups(docs: DataFrame, size: int, percent: int, classes) -> DataF
         order = np.lexsort((leader, ids))
         leader, step, ids, need = leader[order], step[order], ids[order], need[order]
         heads = np.flatnonzero(np.r_[True, (leader[1:] != leader[:-1]) | (ids[1:] != ids[:-1])])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(leader[heads]), pa.array(ids[heads]), pa.array(step[heads].astype(np.int32)),
-             pa.array(np.diff(np.r_[heads, len(ids)])), pa.array(np.minimum.reduceat(need, heads))],
-            ["leader", "doc_id", "step", "hits", "need"])
+        found = np.empty(len(heads), _HIT)
+        found["leader"], found["step"], found["hits"] = leader[heads], step[heads], np.diff(np.r_[heads, len(ids)])
+        found["need"] = np.minimum.reduceat(need, heads)
+        out = PrintWriter(buckets, _HIT)
+        yield from out.add(mix(ids[heads].view(np.uint64)), ids[heads], found)
+        yield from out.flush()
 
-    found = (texts(docs).where(F.col("doc_id").isNotNull()).mapInArrow(emit, PRINTS_SCHEMA)
-             .repartitionById(buckets, "bucket").mapInArrow(match, "leader long, doc_id long, step int, hits long, need long"))
-    # A similar document shares at least ``need`` tokens, so a set with fewer shared ones in all has none.
-    found = written(found.groupBy("doc_id", "step", "leader").agg(F.sum("hits").alias("hits"), F.min("need").alias("need")), "hits")
-    enough = found.groupBy("doc_id", "step").agg(F.sum("hits").alias("hits"), F.min("need").alias("need")).where("hits >= need")
-    return found.join(enough.select("doc_id", "step"), ["doc_id", "step"], "left_semi").select("leader", "doc_id")
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A similar document shares at least ``need`` tokens, so a set with fewer shared ones in all has none."""
+        _, ids, found = gather_prints(batches, _HIT)
+        if not len(ids):
+            return
+        order = np.lexsort((found["leader"], found["step"], ids))
+        ids, found = ids[order], found[order]
+        starts = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (found["step"][1:] != found["step"][:-1])])
+        enough = np.add.reduceat(found["hits"].astype(np.int64), starts) >= np.minimum.reduceat(found["need"], starts)
+        keep = np.repeat(enough, np.diff(np.r_[starts, len(ids)]))
+        keep[1:] &= (ids[1:] != ids[:-1]) | (found["leader"][1:] != found["leader"][:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(found["leader"][keep])), pa.array(ids[keep])], ["leader", "doc_id"])
+
+    return (texts(docs).where(F.col("doc_id").isNotNull()).mapInArrow(emit, PRINTS_SCHEMA)
+            .repartitionById(buckets, "bucket").mapInArrow(match, PRINTS_SCHEMA)
+            .repartitionById(buckets, "bucket").mapInArrow(settle, "leader long, doc_id long"))
+
+
+def clusters(members: DataFrame) -> DataFrame:
+    """``(leader, doc_id)`` with groups that have documents in common made one, so that each document is in one group."""
+    first = members.groupBy("leader").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    links = written(members.join(first, "leader").where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct(), "near")
+    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+    return connected_components(nodes, links).select(F.col("component").alias("leader"), F.col("node").alias("doc_id"))
 
 
 def _overlaps(tokens: np.ndarray, owner: np.ndarray, count: int, block: int = 4096) -> np.ndarray:
@@ -271,7 +292,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     spark = docs.sparkSession
     classes = spark.sparkContext.broadcast(frequency_classes(docs, size))
     counts = written(shingle_counts(docs, size, classes), "shingles")
-    members = written(candidate_groups(docs, size, percent, classes), "candidates")
+    members = written(clusters(written(candidate_groups(docs, size, percent, classes), "candidates")), "clusters")
     per_doc = with_pieces(members, F.lit(1), GROUP_SIZE).groupBy("doc_id").agg(
         F.collect_list(F.struct("leader", "pieces")).alias("groups"))
 
