@@ -20,7 +20,8 @@ def written(df: DataFrame, label: str) -> DataFrame:
 def with_pieces(members: DataFrame, weight: Column, most: int) -> DataFrame:
     """Add ``pieces``: into how many parts a leader's group is cut so that none weighs much over ``most``."""
     totals = members.groupBy("leader").agg(F.sum(weight).alias("total")).where(F.col("total") > most)
-    large = totals.select("leader", F.ceil(F.col("total") / most).cast("int").alias("pieces"))
+    # Written first, so that Spark knows its size and sends it to every task when it is small, as it mostly is.
+    large = written(totals.select("leader", F.ceil(F.col("total") / most).cast("int").alias("pieces")), "large-groups")
     return members.join(large, "leader", "left").withColumn("pieces", F.coalesce("pieces", F.lit(1)))
 
 
