@@ -77,10 +77,12 @@ class CountFilter:
         """One segment holding ``keys``, each at every level up to its count."""
         levels = cls([], lowest).levels
         reached = np.searchsorted(levels, counts, side="right")
+        order = np.argsort(-reached, kind="stable")
+        keys, reached = keys[order], reached[order]
         size = int(reached.sum() * ENTRY_BITS) // 64 * 64 + 64
         bits = np.zeros(size, bool)
         for level in range(int(reached.max(initial=0))):
-            seeds = cls.seeds(keys[reached > level], level)
+            seeds = cls.seeds(keys[:np.searchsorted(-reached, -level)], level)
             for probe in range(PROBES):
                 bits[cls.place(seeds, probe, np.uint64(size)).astype(np.int64)] = True
         return np.packbits(bits, bitorder="little").tobytes()

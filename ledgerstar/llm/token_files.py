@@ -8,6 +8,7 @@ The ranking of the ids lies beside the files.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import struct
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerstar.llm.files import read_files, write_blocks
 from ledgerstar.llm.groups import written
 from ledgerstar.llm.tables import binaries, int64s, read_table, shuffle_width, texts
-from ledgerstar.llm.words import Lists, WordTable, find_words, slices
+from ledgerstar.llm.words import find_words, held_words, slices
 from ledgerstar.session import run_workspace
 
 #: Tokens per block, and the sign that ends one.
@@ -67,11 +68,10 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int | None) -> DataFrame:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        coder, table, known = Tokenizer.from_str(shared.value), WordTable(), Lists()
+        coder, name = Tokenizer.from_str(shared.value), hashlib.sha256(shared.value.encode()).hexdigest()
         for batch in batches:
             for part in slices(batch, "text", 16 << 20):
-                if table.full:
-                    table, known = WordTable(), Lists()
+                table, known = held_words(name)
                 found = find_words(part.column("text"))
                 numbers = table.number(found, found.hashes())
                 ids = [e.ids for e in coder.encode_batch_fast([w.decode() for w in table.fresh], add_special_tokens=False)]
