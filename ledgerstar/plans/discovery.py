@@ -88,47 +88,27 @@ def shared_values(a: DataFrame, col_a: str, b: DataFrame, col_b: str) -> DataFra
 
 
 def approx_join_key_overlap(base: DataFrame, targets: dict[str, DataFrame], base_columns=BASE_COLUMNS,
-                            ignored=IGNORED_COLUMNS, sample_target: int = 200_000) -> DataFrame:
-    """Estimated shared distinct values per key candidate, from coordinated hash samples.
-
-    Every column keeps the distinct values whose 64-bit hash falls in the
-    lowest 1/2^s of the hash range, with s chosen per column from its
-    HyperLogLog size so about ``sample_target`` values remain.  Samples of two
-    columns are nested (the sparser one is a subset of the denser one's
-    range), so the overlap of a pair is counted within the sparser range and
-    scaled by 2^s.  Columns small enough keep every value (s = 0), which makes
-    their overlaps exact.
+                            ignored=IGNORED_COLUMNS, size_bits: int = 14) -> DataFrame:
+    """Estimated shared distinct values per key candidate, from sketches of the values that do occur on both sides.
+
+    Values are compared by a 64-bit hash.  Only target values found in a base
+    column enter the pair's theta sketch, so a small overlap of large columns
+    is counted exactly and a large one within about a hundredth.
     """
     spark = base.sparkSession
     present = [c for c in base_columns if c in base.columns]
 
-    def hashed(df: DataFrame, table: str, columns) -> DataFrame:
+    def hashed(df: DataFrame, columns) -> DataFrame:
         stack = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in columns)
         return (df.selectExpr(f"stack({len(columns)}, {stack}) AS (column_name, value)")
-                .where(F.col("value").isNotNull())
-                .select(F.lit(table).alias("table_name"), "column_name",
-                        F.xxhash64("value").alias("h")))
-
-    sides = [hashed(base, "", present)] + [
-        hashed(df, t, [c for c in df.columns if c not in ignored]) for t, df in targets.items()]
-    values = reduce(DataFrame.unionByName, sides)
-    sizes = values.groupBy("table_name", "column_name").agg(F.approx_count_distinct("h", 0.05).alias("d"))
-    level = F.greatest(F.lit(0), F.ceil(F.log2(F.col("d") / F.lit(float(sample_target))))).cast("int")
-    levels = sizes.select("table_name", "column_name", level.alias("s"))
-    # Hash position in [0, 1): keep when below 2^-s.
-    unit = (F.col("h").cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64)
-    sampled = (values.join(levels, ["table_name", "column_name"])
-               .where(unit < F.pow(F.lit(2.0), -F.col("s")))
-               .select("table_name", "column_name", "h", "s").distinct())
-    b = sampled.where(F.col("table_name") == "").select(
-        F.col("column_name").alias("base_column"), "h", F.col("s").alias("sb"))
-    t = sampled.where(F.col("table_name") != "").select(
-        F.col("table_name").alias("target_table"), F.col("column_name").alias("target_column"), "h",
-        F.col("s").alias("st"))
-    s_pair = F.greatest("sb", "st")
-    joined = b.join(t, "h").where(unit_of("h") < F.pow(F.lit(2.0), -s_pair))
-    est = joined.groupBy("base_column", "target_table", "target_column").agg(
-        F.sum(F.pow(F.lit(2.0), s_pair)).alias("est"))
+                .where(F.col("value").isNotNull()).select("column_name", F.xxhash64("value").alias("h")))
+
+    keys = hashed(base, present).distinct().withColumnRenamed("column_name", "base_column")
+    values = reduce(DataFrame.unionByName, [
+        hashed(df, [c for c in df.columns if c not in ignored]).select(
+            F.lit(t).alias("target_table"), F.col("column_name").alias("target_column"), "h") for t, df in targets.items()])
+    est = keys.join(values, "h").groupBy("base_column", "target_table", "target_column").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("h", size_bits)).alias("est"))
     combos = [(bc, tt, c) for tt, df in targets.items() for bc in base_columns
               for c in df.columns if c not in ignored]
     pairs = spark.createDataFrame(combos, "base_column string, target_table string, target_column string")
@@ -137,10 +117,6 @@ def approx_join_key_overlap(base: DataFrame, targets: dict[str, DataFrame], base
                       F.round(F.coalesce("est", F.lit(0.0))).cast("bigint").alias("approx_shared_values"))
 
 
-def unit_of(col: str):
-    return (F.col(col).cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64)
-
-
 # --- jobs over a folder of extract tables -------------------------------------------------
 
 

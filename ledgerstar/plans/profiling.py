@@ -126,31 +126,19 @@ def duplicate_profile(df: DataFrame, exclude=("row_pos",)) -> DataFrame:
     return per_value.groupBy("column_name").agg((F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("duplicates"))
 
 
-def approx_distinct_profile(df: DataFrame, exclude=("row_pos",), rsd: float = 0.015,
-                            exact_below: int = 1000) -> DataFrame:
+def approx_distinct_profile(df: DataFrame, exclude=("row_pos",), size_bits: int = 14) -> DataFrame:
     """Rows, nulls and approximate distinct non-null values per column.
 
     Columns are unpivoted to ``(column_name, value)`` and grouped by column
-    with a HyperLogLog++ estimate (relative error ``rsd``), so every column
-    is sketched in one pass with compact per-group buffers.  Columns whose
-    estimate is below ``exact_below`` are then counted exactly, a cheap
-    grouping over few values, so low-cardinality columns are never off by one.
+    with a theta sketch of ``2 ** size_bits`` entries.  Such a sketch counts
+    fewer values than it has entries exactly, and more within about a hundredth.
     """
     cols = [c for c in df.columns if c not in exclude]
     stack = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in cols)
     pairs = df.selectExpr(f"stack({len(cols)}, {stack}) AS (column_name, value)")
-    approx = pairs.groupBy("column_name").agg(
+    return pairs.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).cast("bigint").alias("null_rows"),
-        F.approx_count_distinct("value", rsd).alias("approx_distinct"))
-    # One row per column: a bounded read to choose which columns get an exact count.
-    small = [r["column_name"] for r in approx.where(F.col("approx_distinct") < exact_below).select("column_name").collect()]
-    if not small:
-        return approx.select("column_name", "rows", "null_rows", "approx_distinct")
-    exact = (pairs.where(F.col("column_name").isin(small) & F.col("value").isNotNull()).distinct()
-             .groupBy("column_name").agg(F.count(F.lit(1)).alias("exact")))
-    joined = approx.join(exact, "column_name", "left")
-    est = F.when(F.col("column_name").isin(small), F.coalesce(F.col("exact"), F.lit(0))).otherwise(F.col("approx_distinct"))
-    return joined.select("column_name", "rows", "null_rows", est.cast("bigint").alias("approx_distinct"))
+        F.theta_sketch_estimate(F.theta_sketch_agg("value", size_bits)).cast("bigint").alias("approx_distinct"))
 
 
 def cleaning_audit(raw_lines: DataFrame, supplier_articles: DataFrame, flagged_wide: DataFrame) -> DataFrame:
