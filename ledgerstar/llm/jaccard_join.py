@@ -212,22 +212,35 @@ def candidate_groups(docs: DataFrame, size: int, percent: int, classes) -> DataF
             .repartitionById(buckets, "bucket").mapInArrow(settle, "leader long, doc_id long"))
 
 
-def clusters(members: DataFrame) -> DataFrame:
-    """``(leader, doc_id)`` with groups that have documents in common made one, so that each document is in one group."""
-    first = members.groupBy("leader").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    links = written(members.join(first, "leader").where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct(), "near")
-    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
-    return connected_components(nodes, links).select(F.col("component").alias("leader"), F.col("node").alias("doc_id"))
+def distinct_groups(members: DataFrame) -> DataFrame:
+    """``(leader, doc_id)`` without lone documents and with only one of the groups that hold the same documents.
+
+    Groups that merely overlap stay apart: merging them would chain unrelated
+    documents into ever larger groups as the corpus grows.
+    """
+    same = (F.count("*").alias("n"), F.min("doc_id").alias("first"), F.bit_xor(F.xxhash64("doc_id")).alias("print"))
+    groups = members.groupBy("leader").agg(*same).where("n > 1")
+    return members.join(groups.groupBy("n", "first", "print").agg(F.min("leader").alias("leader")).select("leader"), "leader")
 
 
 def _overlaps(tokens: np.ndarray, owner: np.ndarray, count: int, block: int = 4096) -> np.ndarray:
-    """How many tokens every two of ``count`` sets share."""
+    """How many tokens every two of ``count`` sets share, at ``[smaller, larger]``; ``owner`` ascends.
+
+    Tokens that few of the sets hold are counted pair by pair, the others as products of whole columns.
+    """
     order = np.argsort(tokens, kind="stable")
     starts, sizes = lists(tokens[order])
-    shared = np.repeat(sizes > 1, sizes)
-    column = np.repeat(np.cumsum(sizes > 1) - 1, sizes)[shared]
-    owner = owner[order][shared]
+    owner = owner[order]
     total = np.zeros((count, count), np.float32)
+    few = np.repeat(sizes <= count // 8, sizes)
+    end = np.repeat(starts + sizes, sizes)
+    at, step = np.flatnonzero(few), 1
+    while len(at := at[at + step < end[at]]):
+        np.add.at(total.reshape(-1), owner[at] * count + owner[at + step], np.float32(1))
+        step += 1
+    many = (sizes > 1) & (sizes > count // 8)
+    column = np.repeat(np.cumsum(many) - 1, sizes)[np.repeat(many, sizes)]
+    owner = owner[np.repeat(many, sizes)]
     for at in range(0, int(column[-1]) + 1 if len(column) else 0, block):
         a, b = np.searchsorted(column, [at, at + block])
         found = np.zeros((count, min(block, int(column[-1]) + 1 - at)), np.float32)
@@ -292,7 +305,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     spark = docs.sparkSession
     classes = spark.sparkContext.broadcast(frequency_classes(docs, size))
     counts = written(shingle_counts(docs, size, classes), "shingles")
-    members = written(clusters(written(candidate_groups(docs, size, percent, classes), "candidates")), "clusters")
+    members = written(distinct_groups(written(candidate_groups(docs, size, percent, classes), "candidates")), "groups")
     per_doc = with_pieces(members, F.lit(1), GROUP_SIZE).groupBy("doc_id").agg(
         F.collect_list(F.struct("leader", "pieces")).alias("groups"))
 
