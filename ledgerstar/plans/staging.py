@@ -7,6 +7,7 @@ rules drive the streaming staging job.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -140,9 +141,17 @@ def remove_own_output(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def _count_or_none(df: DataFrame) -> int | None:
+    """Rows of a table whose staging failed; None when it cannot be read either."""
+    try:
+        return df.count()
+    except Exception:
+        logging.getLogger(__name__).exception("could not count rows")
+        return None
+
+
 def stage_table(spark: SparkSession, name: str, df: DataFrame, staging_zone: str) -> tuple:
     """Stage one raw table into ``staging_zone/<name>``; returns its report row."""
-    rows_in = None
     try:
         seen = Observation(f"rows_in_{name}_{abs(hash(staging_zone))}")
         counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
@@ -155,7 +164,8 @@ def stage_table(spark: SparkSession, name: str, df: DataFrame, staging_zone: str
             return (name, rows_in, 0, "skipped")
         return (name, rows_in, rows_out, "written")
     except Exception:
-        return (name, rows_in, None, "failed")
+        logging.getLogger(__name__).exception("could not stage table %s", name)
+        return (name, _count_or_none(df), None, "failed")
 
 
 def stage_all_tables(spark: SparkSession, raw: dict[str, DataFrame], staging_zone: str) -> DataFrame:

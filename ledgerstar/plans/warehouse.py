@@ -7,7 +7,7 @@ Folder layout under one root::
     processed/<star>/<table>    wide tables, dimensions and facts
     warehouse/<star>/<table>/   versioned loaded tables (v00001, ...)
     export/<star>/<table>       header CSV files
-    _stages/<stage>             markers of finished stages (for resuming)
+    runs/<number>/              raw, staging and processed zones of one refresh, and markers of its finished stages
 
 Every stage reads what the previous stage wrote, so each table is computed
 once and lineage never spans stages.
@@ -15,21 +15,27 @@ once and lineage never spans stages.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerstar.operators.dimensions import POSITION_RANGE, UNKNOWN_ID
 from ledgerstar.operators.joins import resolve_key
-from ledgerstar.operators.merge import append_table, enforce_natural_key, natural_key_counts, upsert_table
+from ledgerstar.operators.keys import assign_ids
+from ledgerstar.operators.merge import append_table, enforce_natural_key, natural_key_counts, read_current, upsert_table
+from ledgerstar.operators.predicates import conform
 from ledgerstar.plans import purchases as P
 from ledgerstar.plans import sql_text as _sql
 from ledgerstar.plans import sales as S
-from ledgerstar.plans.staging import STAGE_RULES, stage_all_tables, stage_doc_lines, write_table
-from ledgerstar.session import join_path, path_exists, run_workspace, write_marker
+from ledgerstar.plans.staging import STAGE_RULES, stage_all_tables, stage_doc_lines, stage_master, write_table
+from ledgerstar.session import join_path, path_exists, read_marker, run_workspace, write_marker
 from ledgerstar.sources.csv import read_text_table, text_mismatches, write_csv
 from ledgerstar.sources.tables import EXTRACT_TABLES, read_table
 
+_log = logging.getLogger(__name__)
+
 SALES_TABLES = ("family", "article", "customer", "date", "fact")
 PURCHASES_TABLES = ("family", "article", "supplier", "date", "shipping", "fact")
 
@@ -66,19 +72,20 @@ LOAD_TARGETS = (
 
 
 class Zones:
-    """Paths of the zones under one root folder."""
+    """Paths of the zones under one root folder; a numbered run has working zones of its own."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, run: int | None = None):
         self.root = root.rstrip("/")
+        self.work = self.root if run is None else join_path(self.root, "runs", f"{run:05d}")
 
     def raw(self, table: str) -> str:
-        return join_path(self.root, "raw", table)
+        return join_path(self.work, "raw", table)
 
     def staging(self, table: str) -> str:
-        return join_path(self.root, "staging", table)
+        return join_path(self.work, "staging", table)
 
     def processed(self, star: str, table: str) -> str:
-        return join_path(self.root, "processed", star, table)
+        return join_path(self.work, "processed", star, table)
 
     def warehouse(self, star: str, table: str) -> str:
         return join_path(self.root, "warehouse", star, table)
@@ -87,7 +94,7 @@ class Zones:
         return join_path(self.root, "export", star, table)
 
     def marker(self, stage: str) -> str:
-        return join_path(self.root, "_stages", stage)
+        return join_path(self.work, "_stages", stage)
 
 
 def write_concurrently(outputs: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
@@ -113,6 +120,7 @@ def raw_snapshot(spark: SparkSession, tables: dict[str, DataFrame], zones: Zones
         try:
             rows.append((name, write_table(df, zones.raw(name)), "copied"))
         except Exception:
+            _log.exception("could not copy table %s", name)
             rows.append((name, None, "failed"))
     return _report(spark, rows, "table_name string, row_count bigint, status string")
 
@@ -163,18 +171,24 @@ def build_purchases_star(spark: SparkSession, staged: dict[str, DataFrame], zone
     return {t: counts[t] for t in PURCHASES_TABLES}
 
 
-def read_staged(spark: SparkSession, zones: Zones, names=EXTRACT_TABLES) -> dict[str, DataFrame]:
-    return {n: spark.read.parquet(zones.staging(n)) for n in names if path_exists(spark, zones.staging(n))}
+def read_staged(spark: SparkSession, raw: dict[str, DataFrame], zones: Zones) -> dict[str, DataFrame]:
+    """Staging tables; one that was skipped for having no rows left is that empty result."""
+    return {n: spark.read.parquet(zones.staging(n)) if path_exists(spark, zones.staging(n))
+            else STAGE_RULES.get(n, stage_master)(df) for n, df in raw.items()}
 
 
 def stage_from_raw(spark: SparkSession, raw: dict[str, DataFrame], zones: Zones) -> DataFrame:
-    return stage_all_tables(spark, raw, join_path(zones.root, "staging"))
+    return stage_all_tables(spark, raw, join_path(zones.work, "staging"))
 
 
 def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], zones: Zones) -> DataFrame:
     """Stage every table, then build both stars; a failing star does not stop the other."""
     stage_from_raw(spark, raw, zones)
-    staged = read_staged(spark, zones)
+    return build_stars(spark, read_staged(spark, raw, zones), zones)
+
+
+def build_stars(spark: SparkSession, staged: dict[str, DataFrame], zones: Zones) -> DataFrame:
+    """Build both stars; one that fails is logged and has no rows in the report."""
     builds = (("sales", build_sales_star), ("purchases", build_purchases_star))
     # The two stars read the same staging tables and nothing of each other: concurrent jobs.
     with ThreadPoolExecutor(max_workers=len(builds)) as pool:
@@ -184,21 +198,51 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], zones: Zones
         try:
             rows.extend((star, table, count) for table, count in future.result().items())
         except Exception:
-            continue
+            _log.exception("could not build the %s star", star)
     return _report(spark, rows, "star string, table_name string, row_count bigint")
 
 
+def keep_stored_ids(batch: DataFrame, stored: DataFrame, key: str, id_col: str) -> DataFrame:
+    """Give members that are stored already their stored id, and new ones the next ids above the highest."""
+    known = batch.drop(id_col).join(stored.select(key, id_col), key)
+    new = batch.join(stored.select(key), key, "left_anti").withColumnRenamed(id_col, "_built")
+    highest = stored.agg(F.max(id_col)).first()[0] or UNKNOWN_ID
+    numbered = assign_ids(new, ["_built"], id_col, start=highest + 1, bucket_width=POSITION_RANGE)
+    return known.select(batch.columns).unionByName(numbered.select(batch.columns))
+
+
+def point_to_stored(spark: SparkSession, zones: Zones, star: str, table: str, df: DataFrame) -> DataFrame:
+    """Replace the ids of other dimensions in ``df`` by those that the same members have in the warehouse.
+
+    A member that was not loaded, as it has no natural key, becomes the unknown member.
+    """
+    for _, dim, (key, *_), _, _ in [t for t in LOAD_TARGETS if t[0] == star and t[1] not in (table, "fact")]:
+        id_col = f"{dim}_id"
+        stored = read_current(spark, zones.warehouse(star, dim)) if id_col in df.columns else None
+        if stored is None:
+            continue
+        built = spark.read.parquet(zones.processed(star, dim)).select(F.col(id_col).alias("_built"), key)
+        ids = built.join(stored.select(key, F.col(id_col).alias("_stored")), key).select("_built", "_stored")
+        df = (df.join(ids, df[id_col] == ids["_built"], "left")
+              .withColumn(id_col, F.when(F.col(id_col).isNotNull(), F.coalesce("_stored", F.lit(UNKNOWN_ID).cast("bigint"))))
+              .drop("_built", "_stored"))
+    return df
+
+
 def load_target(spark: SparkSession, zones: Zones, star: str, table: str, key, order, mode: str):
     """Load one processed table into the warehouse; returns its report row, or None when skipped."""
     path = zones.processed(star, table)
     if not path_exists(spark, path):
         return None
-    df = spark.read.parquet(path)
+    df = point_to_stored(spark, zones, star, table, spark.read.parquet(path))
     counts = natural_key_counts(df, list(key))
     if counts.rows_read == 0:
         return None
-    batch = enforce_natural_key(df, list(key), list(order)).select(*STAR_COLUMNS[(star, table)])
+    batch = conform(enforce_natural_key(df, list(key), list(order)), {}, STAR_COLUMNS[(star, table)])
     target = zones.warehouse(star, table)
+    stored = read_current(spark, target)
+    if table != "fact" and stored is not None:
+        batch = keep_stored_ids(batch, stored, key[0], f"{table}_id")
     if mode == "append":
         append_table(spark, target, batch, list(key))
     else:
@@ -211,10 +255,12 @@ def load_warehouse(spark: SparkSession, zones: Zones, targets=LOAD_TARGETS) -> D
 
     Each target drops null-key rows and keeps the first row per key, then is
     upserted (a new table version) or, for append targets, receives only keys
-    not loaded yet.  Missing or empty inputs are skipped.  All dimensions load
-    as concurrent jobs; the facts load after every dimension is in place.
+    not loaded yet.  Stored members keep their ids over all loads, and rows
+    that refer to them follow.  Missing or empty inputs are skipped.  Tables
+    that do not refer to each other load as concurrent jobs.
     """
-    phases = [[c for c in targets if c[1] != "fact"], [c for c in targets if c[1] == "fact"]]
+    phases = [[c for c in targets if c[1] not in ("article", "fact")], [c for c in targets if c[1] == "article"],
+              [c for c in targets if c[1] == "fact"]]
     rows = []
     for phase in phases:
         if not phase:
@@ -226,6 +272,26 @@ def load_warehouse(spark: SparkSession, zones: Zones, targets=LOAD_TARGETS) -> D
                                 "rows_written bigint")
 
 
+def stored_facts(spark: SparkSession, zones: Zones) -> DataFrame:
+    """Every fact in the warehouse with the natural keys of the members that its ids point to."""
+    def with_members(star: str, dims: dict[str, str]) -> DataFrame:
+        fact = read_current(spark, zones.warehouse(star, "fact"))
+        for dim, key in dims.items():
+            members = read_current(spark, zones.warehouse(star, dim)).select(f"{dim}_id", key)
+            fact = fact.join(members, f"{dim}_id", "left")
+        return fact
+    sales = with_members("sales", {"date": "date_key", "customer": "customer_code", "article": "article_code"})
+    purchases = with_members("purchases", {"date": "date_key", "supplier": "supplier_code", "article": "article_code",
+                                           "shipping": "shipping_label"})
+    return sales.select(
+        F.lit("sales").alias("star"), "order_no", "line_no", "date_key", F.col("customer_code").alias("account_code"),
+        "article_code", F.lit(None).cast("string").alias("shipping_label"), "quantity", "net_amount",
+    ).unionByName(purchases.select(
+        F.lit("purchases").alias("star"), "order_no", F.lit(None).cast("bigint").alias("line_no"), "date_key",
+        F.col("supplier_code").alias("account_code"), "article_code", "shipping_label", "quantity",
+        F.col("net_total").alias("net_amount")))
+
+
 def export_star_csv(spark: SparkSession, zones: Zones) -> DataFrame:
     """Write every star table as one header CSV (UTF-8 with byte-order mark) per table."""
     rows = []
@@ -239,24 +305,36 @@ def export_star_csv(spark: SparkSession, zones: Zones) -> DataFrame:
     return _report(spark, rows, "star string, table_name string, rows_written bigint, columns int")
 
 
+def _all_done(stage: str, failed: list[str]) -> None:
+    if failed:
+        raise RuntimeError(f"{stage} failed for {', '.join(failed)}; see the log, then run the refresh again")
+
+
 def end_to_end_refresh(spark: SparkSession, tables: dict[str, DataFrame], zones: Zones) -> DataFrame:
-    """Snapshot, stage, build both stars and load the warehouse, resuming after a stop.
+    """Snapshot, stage, build both stars and load the warehouse; every call loads the tables as they are now.
 
-    A stage that finished leaves a marker; a rerun skips marked stages and
-    redoes only the unfinished one, whose outputs it overwrites.
+    A stage leaves a marker once all of its tables succeeded; a failed table is
+    named in the error that ends the run.  The next call takes up an unfinished
+    run after its last finished stage, and starts a new run otherwise.
     """
-    if not path_exists(spark, zones.marker("raw_snapshot")):
-        raw_snapshot(spark, tables, zones)
-        write_marker(spark, zones.marker("raw_snapshot"), "done")
-    if not path_exists(spark, zones.marker("build_warehouse")):
-        raw = {n: spark.read.parquet(zones.raw(n)) for n in tables}
-        build_warehouse(spark, raw, zones)
-        write_marker(spark, zones.marker("build_warehouse"), "done")
-    report_path = join_path(zones.root, "_stages", "load_report")
-    if not path_exists(spark, zones.marker("load_warehouse")):
-        report = load_warehouse(spark, zones)
-        report.write.mode("overwrite").parquet(report_path)
-        write_marker(spark, zones.marker("load_warehouse"), "done")
+    run = int(read_marker(spark, join_path(zones.root, "_finished_run")) or 0) + 1
+    zones = Zones(zones.root, run)
+    if read_marker(spark, zones.marker("raw")) is None:
+        report = raw_snapshot(spark, tables, zones).collect()
+        _all_done("copying", [r["table_name"] for r in report if r["status"] == "failed"])
+        write_marker(spark, zones.marker("raw"))
+    raw = {n: spark.read.parquet(zones.raw(n)) for n in tables}
+    if read_marker(spark, zones.marker("staging")) is None:
+        report = stage_from_raw(spark, raw, zones).collect()
+        _all_done("staging", [r["table_name"] for r in report if r["status"] == "failed"])
+        write_marker(spark, zones.marker("staging"))
+    if read_marker(spark, zones.marker("stars")) is None:
+        built = {r["star"] for r in build_stars(spark, read_staged(spark, raw, zones), zones).collect()}
+        _all_done("building", [f"the {star} star" for star in ("sales", "purchases") if star not in built])
+        write_marker(spark, zones.marker("stars"))
+    report_path = join_path(zones.work, "load_report")
+    load_warehouse(spark, zones).write.mode("overwrite").parquet(report_path)
+    write_marker(spark, join_path(zones.root, "_finished_run"), str(run))
     return spark.read.parquet(report_path)
 
 

@@ -100,38 +100,48 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _marker_numbers(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of all complete files of a marker, unordered."""
+    folder, name = path.rsplit("/", 1)
+    if not path_exists(spark, folder):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(hpath)]
+    return [int(n[len(name) + 1:]) for n in names if n.startswith(name + ".") and n[len(name) + 1:].isdigit()]
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create or replace a small marker file: the content is written completely
-    to a side file first, then moved into place."""
+    """Create a small marker file or supersede it.
+
+    Each write adds a file with the next number, completed aside and then
+    renamed to a name that was free; the highest number counts.  No older file
+    is touched, so a stop at any point leaves the old content or the new.
+    """
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(conf)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + f".tmp-{uuid.uuid4().hex[:8]}")
+    number = max(_marker_numbers(spark, path), default=0) + 1
+    target = jvm.org.apache.hadoop.fs.Path(f"{path}.{number:06d}")
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex[:8]}")
     stream = fs.create(tmp, True)
     stream.write(bytearray(text.encode("utf-8")))
     stream.close()
-    if fs.exists(target):
-        fs.delete(target, False)
     if not fs.rename(tmp, target):
-        raise OSError(f"could not move marker into place: {path}")
+        raise OSError(f"could not move marker into place: {target}")
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
-    """Content of a marker file, or None when absent."""
-    if not path_exists(spark, path):
+    """Latest content of a marker, or None when it was never written."""
+    number = max(_marker_numbers(spark, path), default=None)
+    if number is None:
         return None
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(conf)
-    stream = fs.open(hpath)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}.{number:06d}")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
     lines = []
-    line = reader.readLine()
-    while line is not None:
+    while (line := reader.readLine()) is not None:
         lines.append(line)
-        line = reader.readLine()
     reader.close()
     return "\n".join(lines)
 

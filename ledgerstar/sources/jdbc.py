@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -37,6 +38,7 @@ def snapshot_database(spark: SparkSession, url: str, tables: Sequence[str], raw_
                 f"{raw_zone.rstrip('/')}/{table}")
             report.append((table, int(seen.get["rows"]), "copied"))
         except Exception:
+            logging.getLogger(__name__).exception("could not copy table %s", table)
             report.append((table, None, "failed"))
     # One row per listed table: a bounded report.
     return spark.createDataFrame(report, "table_name string, row_count bigint, status string")

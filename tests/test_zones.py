@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from compare import duck_connection, spark_rows
 from ledgerstar.operators.merge import read_current
 from ledgerstar.plans import discovery, payers, profiling, warehouse
-from ledgerstar.session import run_workspace
+from ledgerstar.session import local_path, read_marker, run_workspace, write_marker
 from ledgerstar.sources.csv import read_csv
 from ledgerstar.sources.tables import EXTRACT_TABLES, read_table
 
@@ -31,16 +34,44 @@ def test_build_is_repeatable_and_loads_are_idempotent(spark, sf001):
         assert written == read - dropped
 
 
-def test_refresh_resumes_after_a_stop(spark, sf001):
-    raw = _raw(spark, sf001)
-    whole = warehouse.Zones(run_workspace(spark, "test-full"))
-    expected = spark_rows(warehouse.end_to_end_refresh(spark, raw, whole))
-    stopped = warehouse.Zones(run_workspace(spark, "test-stop"))
-    warehouse.raw_snapshot(spark, raw, stopped)  # stopped right after the snapshot, before its marker
-    resumed = spark_rows(warehouse.end_to_end_refresh(spark, raw, stopped))
-    assert resumed == expected
-    again = spark_rows(warehouse.end_to_end_refresh(spark, raw, stopped))
-    assert again == expected
+def test_refresh_loads_new_data_and_recovers(spark, sf001, monkeypatch):
+    late = _raw(spark, sf001)
+    lines, headers = late["doc_lines"], late["doc_headers"]
+    # The first extract lacks old documents, so that older dates arrive later.
+    early = late | {"doc_lines": lines.where("do_date >= '2021'"), "doc_headers": headers.where("do_date >= '2021'")}
+    once = warehouse.Zones(run_workspace(spark, "test-once"))
+    expected = spark_rows(warehouse.end_to_end_refresh(spark, late, once))
+    twice = warehouse.Zones(run_workspace(spark, "test-twice"))
+    warehouse.end_to_end_refresh(spark, early, twice)
+    stored = {r["supplier_code"]: r["supplier_id"] for r in read_current(spark, twice.warehouse("purchases", "supplier")).collect()}
+
+    unreadable = late | {"articles": late["articles"].withColumn("ar_ref", F.raise_error(F.lit("made up for the test")).cast("string"))}
+    with pytest.raises(RuntimeError, match="articles"):
+        warehouse.end_to_end_refresh(spark, unreadable, twice)
+    with monkeypatch.context() as broken:
+        broken.setattr(warehouse.P, "supplier_dim", lambda wide: 1 / 0)
+        with pytest.raises(RuntimeError, match="purchases star"):
+            warehouse.end_to_end_refresh(spark, late, twice)
+    assert spark_rows(warehouse.end_to_end_refresh(spark, late, twice)) == expected
+
+    now = {r["supplier_code"]: r["supplier_id"] for r in read_current(spark, twice.warehouse("purchases", "supplier")).collect()}
+    assert stored.items() <= now.items() and len(set(now.values())) == len(now)
+    facts, whole = warehouse.stored_facts(spark, twice), warehouse.stored_facts(spark, once)
+    assert spark_rows(facts.where("star = 'sales'")) == spark_rows(whole.where("star = 'sales'"))
+    keys = ["order_no", "date_key"]
+    bought = facts.where("star = 'purchases'").select(keys)
+    assert spark_rows(bought) == spark_rows(whole.where("star = 'purchases'").select(keys))
+    assert bought.count() == bought.distinct().count()
+
+
+def test_markers_survive_a_stop_between_writing_and_naming(spark):
+    path = run_workspace(spark, "test-marker") + "/_pointer"
+    assert read_marker(spark, path) is None
+    write_marker(spark, path, "1")
+    write_marker(spark, path, "2")
+    with open(local_path(path) + ".tmp-left", "w") as unfinished:
+        unfinished.write("3")
+    assert read_marker(spark, path) == "2"
 
 
 def test_star_csv_reads_back(spark, sf001):
