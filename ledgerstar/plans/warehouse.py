@@ -395,6 +395,8 @@ def end_to_end_refresh_job(spark: SparkSession, source: str) -> DataFrame:
 
 def enforce_natural_key_job(spark: SparkSession, source: str) -> DataFrame:
     staged = stage_doc_lines(read_table(spark, source, "doc_lines")).select("dl_no", "do_piece", "row_pos", "dl_qte")
+    counts = natural_key_counts(staged, ["do_piece", "dl_no"])
+    _log.warning("dropping %d rows with a null key and %d repeats", counts.null_keys, counts.repeats)
     kept = enforce_natural_key(staged, ["do_piece", "dl_no"], ["row_pos"])
     return kept.select("dl_no", "do_piece", "row_pos", "dl_qte")
 
