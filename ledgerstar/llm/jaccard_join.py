@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from ledgerstar.operators.graph import connected_components
 #: Counters of the frequency sketch: its size is the same for any corpus.
 COUNTERS = 1 << 18
 _SEGMENTS = 8
+#: Bits of the filter of documents in groups: 8 MB for any corpus.
+FILTER_BITS = 1 << 26
 #: By how much of its size a set may lengthen its prefix, and how often an ordinary shingle is expected elsewhere.
 EXTENSIONS = (0.0, 1 / 64, 1 / 32, 1 / 16, 1 / 8, 1 / 4)
 RECURRENCE = 0.06
@@ -223,6 +226,27 @@ def distinct_groups(members: DataFrame) -> DataFrame:
     return members.join(groups.groupBy("n", "first", "print").agg(F.min("leader").alias("leader")).select("leader"), "leader")
 
 
+def in_some_group(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``docs`` without most of those that ``members`` lacks, so that a join with it moves fewer texts.
+
+    The filter has a fixed size and lets a few more documents through as it fills, but never drops a member.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    rows = (members.select((place + 1).alias("at")).groupBy(F.bitmap_bucket_number("at").alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")).collect())
+    bits = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
+    for row in rows:
+        bits[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    known = docs.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+
+    @F.pandas_udf("boolean")
+    def listed(at: pd.Series) -> pd.Series:
+        at = at.to_numpy()
+        return pd.Series((known.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return docs.where(listed(place))
+
+
 def _overlaps(tokens: np.ndarray, owner: np.ndarray, count: int, block: int = 4096) -> np.ndarray:
     """How many tokens every two of ``count`` sets share, at ``[smaller, larger]``; ``owner`` ascends.
 
@@ -317,7 +341,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("groups"), packed],
                                                  ["doc_id", "groups", "tokens"])
 
-    placed = (texts(docs).join(per_doc.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "groups")
+    placed = (in_some_group(texts(docs), members).join(per_doc.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "groups")
               .mapInArrow(sets, "doc_id long, groups array<struct<leader: long, pieces: int>>, tokens binary")
               .select("doc_id", "tokens", F.explode("groups").alias("g")).select("doc_id", "tokens", "g.leader", "g.pieces")
               .select("leader", F.explode(paired_pieces()).alias("pair"), "doc_id", "tokens")
