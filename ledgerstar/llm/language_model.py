@@ -1,10 +1,10 @@
-"""Scoring texts with a bigram model whose counts live in a Bloom filter.
+"""Scoring texts with a bigram model that counts every word and word pair of the training texts.
 
-The filter holds every n-gram once per count level it reaches.  Its count is
-read back by asking for level after level until one is absent.  Only n-grams
-above a fixed share of all training tokens enter, so the filter has a size
-bound that no corpus can exceed.  The exact word counts behind the plain base
-score are joined in pieces, with the frequent words sent to every task.
+Texts are worked on in blocks.  A block asks for each of its distinct words and
+pairs once and tells how often its own training texts hold it, so even the
+most common pair costs one entry per block.  The askings meet by hash, are
+added up, and the sums go back to where the block's texts have gone.  Nothing
+that grows with the corpus is held by a single task or sent to all.
 """
 
 from __future__ import annotations
@@ -14,27 +14,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.tables import (
-    PRINTS_SCHEMA, PrintWriter, binaries, bucket_of, gather_prints, int64s, lists, read_table, shuffle_width, texts,
-)
+from ledgerstar.llm.tables import binaries, bucket_of, key_groups, lists, read_table, shuffle_width, texts
 from ledgerstar.llm.words import find_words, group_order, mix, slices
 
-#: An n-gram enters the filter from 1/FILTER_SHARE of all tokens; a word is frequent from 1/FREQUENT_SHARE.
-#: So there are never more of them than these numbers.
-FILTER_SHARE = 1 << 24
-FREQUENT_SHARE = 1 << 17
-#: Bits set per entry, and bits of the filter per entry for a false answer in 64.
-PROBES = 6
-ENTRY_BITS = 8.66
-#: Counts are kept to within a tenth.
-LEVELS = np.unique(np.ceil(1.1 ** np.arange(450)).clip(max=2.0 ** 62)).astype(np.float64)
 #: Weights of the single-word distribution against bigram counts; a text's score averages the models with each.
 PRIORS = (math.inf, 10_000.0, 300.0, 10.0)
 _END = np.uint64(0xD1B54A32D192ED03)
-_COUNT = np.dtype([("high", "<u4"), ("n", "<u4")])
+#: Distinct words that a task gathers before it sends them on.
+_FLUSH = 1 << 21
+_ROWS = "bucket int, home int, block long, data binary, counts binary"
 
 
 class Tokens:
@@ -50,170 +43,61 @@ class Tokens:
         self.words[inside], self.words[ends] = found.hashes(), _END
         before = np.r_[_END, self.words[:-1]]
         self.pairs = mix(mix(before) + self.words)
-        self.docs = np.repeat(np.arange(len(column)), np.diff(self.bounds))
-
-
-class CountFilter:
-    """Quantised counts of 64-bit keys, in one segment of bits per bucket."""
-
-    def __init__(self, segments: list[bytes], lowest: int):
-        sizes = np.array([8 * len(s) for s in segments], np.uint64)
-        self.first, self.sizes = np.cumsum(sizes) - sizes, sizes
-        self.bits = np.frombuffer(b"".join(segments), np.uint8)
-        self.levels = LEVELS[LEVELS >= lowest] if lowest > 1 else LEVELS
-        self.levels = np.concatenate([[lowest], self.levels[self.levels > lowest]])
-
-    @staticmethod
-    def seeds(keys: np.ndarray, level: int) -> np.ndarray:
-        return mix(keys + np.uint64(level * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
-
-    @staticmethod
-    def place(seeds: np.ndarray, probe: int, sizes: np.ndarray) -> np.ndarray:
-        step = (seeds >> np.uint64(32)) | np.uint64(1)
-        return (seeds + np.uint64(probe) * step & np.uint64(0xFFFFFFFF)) * sizes >> np.uint64(32)
-
-    @classmethod
-    def build(cls, keys: np.ndarray, counts: np.ndarray, lowest: int) -> bytes:
-        """One segment holding ``keys``, each at every level up to its count."""
-        levels = cls([], lowest).levels
-        reached = np.searchsorted(levels, counts, side="right")
-        order = np.argsort(-reached, kind="stable")
-        keys, reached = keys[order], reached[order]
-        size = int(reached.sum() * ENTRY_BITS) // 64 * 64 + 64
-        bits = np.zeros(size, bool)
-        for level in range(int(reached.max(initial=0))):
-            seeds = cls.seeds(keys[:np.searchsorted(-reached, -level)], level)
-            for probe in range(PROBES):
-                bits[cls.place(seeds, probe, np.uint64(size)).astype(np.int64)] = True
-        return np.packbits(bits, bitorder="little").tobytes()
-
-    def counts(self, keys: np.ndarray, bucket: np.ndarray) -> np.ndarray:
-        """Each key's count, as the middle of the last level found; 0 when it is not in the filter."""
-        reached = np.zeros(len(keys), np.int64)
-        left = np.arange(len(keys))
-        first, sizes = self.first[bucket], self.sizes[bucket]
-        for level in range(len(self.levels)):
-            seeds = self.seeds(keys[left], level)
-            for probe in range(PROBES):
-                at = first[left] + self.place(seeds, probe, sizes[left])
-                found = self.bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
-                left, seeds = left[found], seeds[found]
-            if not len(left):
-                break
-            reached[left] += 1
-        top = np.append(self.levels[1:], self.levels[-1] * 1.1)
-        middle = np.where(top - self.levels > 1, np.sqrt(self.levels * np.maximum(top - 1, 1)), self.levels)
-        return np.concatenate([[0.0], middle])[reached]
+
+    def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All words, then all pairs, as an order that puts equal ones together, and start and length of each group."""
+        keys = np.concatenate([self.words, self.pairs])
+        order = group_order(keys)
+        return order, *lists(keys[order])
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers byte by byte, all first bytes first: what they have in common compresses well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
 def _held_out(folds: int, fold: int):
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
-def _ngram_counts(training: DataFrame, total: int) -> list:
-    """Per bucket: its segment of the filter, and for words their number, their share of it and the frequent ones."""
-    buckets = shuffle_width(training.sparkSession)
-    lowest, frequent = max(1, -(-total // FILTER_SHARE)), max(1, -(-total // FREQUENT_SHARE))
+def _training_size(training: DataFrame, buckets: int) -> tuple[int, int]:
+    """Number of tokens and of distinct tokens."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs = PrintWriter(buckets, _COUNT), PrintWriter(buckets, np.uint32)
+        total, held = 0, np.zeros(0, np.uint64)
 
-        def shifted(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in rows:
-                yield row.set_column(0, "bucket", pa.array(row.column(0).to_numpy() + buckets))
+        def dealt() -> pa.RecordBatch:
+            at = np.searchsorted(bucket_of(held, buckets), np.arange(buckets + 1))
+            some = np.flatnonzero(np.diff(at))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(some, pa.int32()), binaries(_pack(held[at[b]:at[b + 1]]) for b in some),
+                 pa.array([total] + [0] * (len(some) - 1), pa.int64())], ["bucket", "data", "n"])
 
         for batch in batches:
             for part in slices(batch, "text"):
-                tokens = Tokens(part.column("text"))
-                for keys, out in ((mix(tokens.words), words), (tokens.pairs, pairs)):
-                    keys = np.sort(keys)
-                    starts, sizes = lists(keys)
-                    keys, none = keys[starts], np.zeros(len(starts), np.int64)
-                    if out is words:
-                        extra = np.empty(len(keys), _COUNT)
-                        extra["high"], extra["n"] = keys >> np.uint64(32), sizes
-                        yield from out.add(keys, none, extra)
-                    else:
-                        yield from shifted(out.add(keys, none, sizes))
-        yield from words.flush()
-        yield from shifted(pairs.flush())
+                words = Tokens(part.column("text")).words
+                total += len(words)
+                held = np.unique(np.concatenate([held, np.unique(words)]))
+                if len(held) >= _FLUSH:
+                    yield dealt()
+                    total, held = 0, held[:0]
+        if len(held):
+            yield dealt()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[pa.RecordBatch]] = {}
+        total, held = 0, [np.zeros(0, np.uint64)]
         for batch in batches:
-            for i, bucket in enumerate(batch.column("bucket").to_pylist()):
-                held.setdefault(bucket, []).append(batch.slice(i, 1))
-        for bucket, rows in held.items():
-            word = bucket < buckets
-            keys, _, extra = gather_prints(rows, _COUNT if word else np.uint32)
-            if word:
-                keys = keys >> np.uint64(32) | extra["high"].astype(np.uint64) << np.uint64(32)
-                order = group_order(keys)
-                keys, extra = keys[order], extra["n"][order]
-            starts, _ = lists(keys)
-            counts = np.add.reduceat(extra.astype(np.int64), starts)
-            keys = keys[starts] if word else keys[starts] >> np.uint64(32)
-            kept, top = counts >= lowest, counts >= frequent
-            packed = CountFilter.build(keys[kept], counts[kept], lowest)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([bucket], pa.int32()), binaries([packed]), pa.array([len(keys)]), pa.array([int(kept.sum())]),
-                 pa.array([int(counts[kept].sum())]), *(binaries([x[top].tobytes() if word else b""]) for x in (keys, counts))],
-                ["bucket", "bits", "types", "kept", "mass", "keys", "counts"])
-
-    schema = "bucket int, bits binary, types long, kept long, mass long, keys binary, counts binary"
-    return (texts(training).mapInArrow(emit, PRINTS_SCHEMA).repartitionById(2 * buckets, "bucket")
-            .mapInArrow(merge, schema).collect())
-
-
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = 0
-    for batch in batches:
-        for part in slices(batch, "text"):
-            total += len(find_words(part.column("text")).starts) + part.num_rows
-    yield pa.RecordBatch.from_arrays([pa.array([total])], ["n"])
-
-
-class Model:
-    """What every task needs: the filter, the frequent words with exact counts, and totals of the training tokens."""
-
-    def __init__(self, rows: list, total: int, buckets: int):
-        by_bucket = {r["bucket"]: r for r in rows}
-        none = np.packbits(np.zeros(64, bool)).tobytes()
-        lowest = max(1, -(-total // FILTER_SHARE))
-        self.buckets, self.total = buckets, total
-        self.filter = CountFilter([bytes(by_bucket[b]["bits"]) if b in by_bucket else none for b in range(2 * buckets)], lowest)
-        words = [r for r in rows if r["bucket"] < buckets]
-        self.types = sum(r["types"] for r in words)
-        self.log_all = math.log10(total + 0.1 * (self.types + 1))
-        rare = self.types + 1 - sum(r["kept"] for r in words)
-        #: Mean count of the words that are not in the filter, unseen ones included.
-        self.rare = (total - sum(r["mass"] for r in words)) / rare + 0.1
-        keys = np.concatenate([np.frombuffer(r["keys"], np.uint64) for r in words] + [np.zeros(0, np.uint64)])
-        counts = np.concatenate([np.frombuffer(r["counts"], np.int64) for r in words] + [np.zeros(0, np.int64)])
-        order = np.argsort(keys)
-        self.keys, self.counts = np.append(keys[order], np.uint64(2**64 - 1)), np.append(counts[order], -1)
-
-    def frequent(self, keys: np.ndarray) -> np.ndarray:
-        """Exact count of each frequent word, -1 for others."""
-        at = np.searchsorted(self.keys, keys)
-        return np.where(self.keys[at] == keys, self.counts[at], -1)
-
-    def score(self, tokens: Tokens) -> np.ndarray:
-        """Log10 probability of each text."""
-        keys, which = np.unique(mix(tokens.words), return_inverse=True)
-        count = self.filter.counts(keys, bucket_of(keys, self.buckets))
-        single = np.where(count > 0, count + 0.1, self.rare)[which] / 10 ** self.log_all
-        # The bigram's count is asked for under the lower half of its hash, as it was stored.
-        pair = self.filter.counts(tokens.pairs & np.uint64(0xFFFFFFFF), bucket_of(tokens.pairs, self.buckets) + np.int64(self.buckets))
-        before = np.r_[0.0, count[which][:-1]]
-        before[tokens.bounds[:-1]] = count[which][tokens.bounds[1:] - 1]
-        before = np.maximum(before, pair)
-        sums = []
-        for prior in PRIORS:
-            chance = single if prior == math.inf else (pair + prior * single) / (before + prior)
-            sums.append(np.add.reduceat(np.log10(chance), tokens.bounds[:-1]))
-        best = np.max(sums, axis=0)
-        return best + np.log10(np.mean([10 ** (s - best) for s in sums], axis=0))
+            held += [_unpack(d, np.uint64) for d in batch.column("data").to_pylist()]
+            total += sum(batch.column("n").to_pylist())
+        yield pa.RecordBatch.from_arrays([pa.array([total]), pa.array([len(np.unique(np.concatenate(held)))])], ["total", "types"])
+
+    sizes = (texts(training).mapInArrow(emit, "bucket int, data binary, n long").repartitionById(buckets, "bucket")
+             .mapInArrow(merge, "total long, types long").collect())
+    return sum(r["total"] for r in sizes), sum(r["types"] for r in sizes)
 
 
 def score_texts(docs: DataFrame, folds: int = 10, fold: int = 0) -> DataFrame:
@@ -225,83 +109,87 @@ def score_texts(docs: DataFrame, folds: int = 10, fold: int = 0) -> DataFrame:
     end.  Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens
     seen in training), ``train_tokens``, ``base_score`` and ``score``.
     """
-    spark = docs.sparkSession
-    buckets = shuffle_width(spark)
+    buckets = shuffle_width(docs.sparkSession)
     docs = docs.where(F.col("doc_id").isNotNull())
-    training = docs.where(~_held_out(folds, fold))
-    total = sum(r["n"] for r in texts(training).mapInArrow(_count_tokens, "n long").groupBy().sum("n").toDF("n").collect() if r["n"])
-    shared = spark.sparkContext.broadcast(Model(_ngram_counts(training, total), total, buckets))
-    marked = texts(docs, _held_out(folds, fold).alias("held_out"))
-
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Occurrences of all words that are not frequent, with whether they are from training."""
-        out, model = PrintWriter(buckets, _COUNT), shared.value
+    total, types = _training_size(docs.where(~_held_out(folds, fold)), buckets)
+    mass = total + 0.1 * (types + 1)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every block's texts, and by bucket its distinct words and pairs with their counts in its training texts."""
+        task, nth = TaskContext.get().partitionId(), 0
         for batch in batches:
             for part in slices(batch, "text"):
                 tokens = Tokens(part.column("text"))
-                keys = mix(tokens.words)
-                rare = np.flatnonzero(model.frequent(keys) < 0)
-                doc = tokens.docs[rare]
-                extra = np.empty(len(rare), _COUNT)
-                extra["high"] = keys[rare] >> np.uint64(32)
-                extra["n"] = ~part.column("held_out").to_numpy(zero_copy_only=False)[doc]
-                yield from out.add(keys[rare], int64s(part, "doc_id")[doc], extra)
-        yield from out.flush()
-
-    part_sum = np.dtype([("log", "<f8"), ("known", "<u4")])
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Counts of a bucket's words, summed up per document and dealt by document."""
-        keys, ids, extra = gather_prints(batches, _COUNT)
-        if not len(keys):
+                order, starts, _ = tokens.distinct()
+                learnt = np.repeat(~part.column("held_out").to_numpy(zero_copy_only=False), np.diff(tokens.bounds))
+                counts = np.add.reduceat(np.tile(learnt, 2)[order].astype(np.int64), starts)
+                keys = np.concatenate([tokens.words, tokens.pairs])[order[starts]]
+                at = np.searchsorted(bucket_of(keys, buckets), np.arange(buckets + 1))
+                some = np.flatnonzero(np.diff(at))
+                home, block = (7 * task + nth) % buckets, task << 32 | nth
+                nth += 1
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(part)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([home, *some], pa.int32()), pa.array([home] * (len(some) + 1), pa.int32()),
+                     pa.array([block] * (len(some) + 1), pa.int64()),
+                     binaries([sink.getvalue().to_pybytes(), *(_pack(keys[at[b]:at[b + 1]]) for b in some)]),
+                     binaries([None, *(_pack(counts[at[b]:at[b + 1]]) for b in some)])],
+                    ["bucket", "home", "block", "data", "counts"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The counts of a bucket's words and pairs over all blocks, for each block that asked; texts are passed on."""
+        keys, counts, asked = [], [], []
+        for batch in batches:
+            own = batch.column("counts").is_null()
+            if own.true_count:
+                there = batch.filter(own)
+                yield there.set_column(0, "bucket", pa.array([-1] * there.num_rows, pa.int32()))
+            rest = batch.filter(pc.invert(own))
+            keys += [_unpack(d, np.uint64) for d in rest.column("data").to_pylist()]
+            counts += [_unpack(d, np.int64) for d in rest.column("counts").to_pylist()]
+            asked.append(rest.select(["bucket", "home", "block"]))
+        if not keys:
             return
-        keys = keys >> np.uint64(32) | extra["high"].astype(np.uint64) << np.uint64(32)
+        ends = np.cumsum([len(k) for k in keys])
+        keys, counts = np.concatenate(keys), np.concatenate(counts)
         order = group_order(keys)
         starts, sizes = lists(keys[order])
-        count = np.repeat(np.add.reduceat(extra["n"][order].astype(np.int64), starts), sizes)
-        yield from _by_document(ids[order], np.log10(count + 0.1), count > 0)
-
-    def _by_document(ids: np.ndarray, log: np.ndarray, known: np.ndarray) -> Iterator[pa.RecordBatch]:
-        order = np.argsort(ids, kind="stable")
-        starts, _ = lists(ids[order])
-        sums = np.empty(len(starts), part_sum)
-        sums["log"], sums["known"] = np.add.reduceat(log[order], starts), np.add.reduceat(known[order].astype(np.int64), starts)
-        out = PrintWriter(buckets, part_sum)
-        docs_ = ids[order][starts]
-        yield from out.add(mix(docs_.view(np.uint64)), docs_, sums)
-        yield from out.flush()
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, ids, sums = gather_prints(batches, part_sum)
-        if len(ids):
-            order = np.argsort(ids, kind="stable")
-            starts, _ = lists(ids[order])
+        sums = np.empty(len(keys), np.int64)
+        sums[order] = np.repeat(np.add.reduceat(counts[order], starts), sizes)
+        answers = iter(np.split(sums, ends[:-1]))
+        for rows in asked:
+            if rows.num_rows:
+                data = binaries(_pack(next(answers)) for _ in range(rows.num_rows))
+                yield pa.RecordBatch.from_arrays([*rows.columns, data, pa.nulls(rows.num_rows, pa.binary())],
+                                                 ["bucket", "home", "block", "data", "counts"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in key_groups(batches, ["block"]):
+            own, *answers = rows.column("data").to_pylist()
+            part = pa.ipc.open_stream(own).read_next_batch()
+            tokens = Tokens(part.column("text"))
+            order, _, sizes = tokens.distinct()
+            counts = np.empty(len(order), np.int64)
+            counts[order] = np.repeat(np.concatenate([_unpack(a, np.int64) for a in answers]), sizes)
+            word, pair = np.split(counts, 2)
+            # Every text's last token is its end, which also stands before the first word.
+            before = np.r_[word[-1], word[:-1]]
+            single, starts = (word + 0.1) / mass, tokens.bounds[:-1]
+            sums = [np.add.reduceat(np.log10(single if prior == math.inf else (pair + prior * single) / (before + prior)), starts)
+                    for prior in PRIORS]
+            best = np.max(sums, axis=0)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[order][starts]), pa.array(np.add.reduceat(sums["log"][order], starts)),
-                 pa.array(np.add.reduceat(sums["known"][order].astype(np.int64), starts))], ["doc_id", "rare_log", "rare_known"])
-
-    def whole_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in batches:
-            for part in slices(batch, "text"):
-                tokens = Tokens(part.column("text"))
-                count = model.frequent(mix(tokens.words))
-                log = np.where(count >= 0, np.log10(np.maximum(count, 0) + 0.1), 0.0)
-                starts, n = tokens.bounds[:-1], np.diff(tokens.bounds)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("held_out"), pa.array(n.astype(np.int64)),
-                     pa.array(np.add.reduceat((count > 0).astype(np.int64), starts)),
-                     pa.array(np.add.reduceat(log, starts) - n * model.log_all), pa.array(model.score(tokens))],
-                    ["doc_id", "held_out", "n_tokens", "known", "log", "score"])
-
-    rare = (marked.mapInArrow(rare_words, PRINTS_SCHEMA).repartitionById(buckets, "bucket")
-            .mapInArrow(look_up, PRINTS_SCHEMA).repartitionById(buckets, "bucket")
-            .mapInArrow(add_up, "doc_id long, rare_log double, rare_known long"))
-    scored = marked.mapInArrow(whole_texts, "doc_id long, held_out boolean, n_tokens long, known long, log double, score double")
-    return scored.join(rare, "doc_id", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("log") + F.coalesce("rare_log", F.lit(0.0))).alias("base_score"), "score")
+                [part.column("doc_id"), part.column("held_out"), pa.array(np.diff(tokens.bounds)),
+                 pa.array(np.add.reduceat((word > 0).astype(np.int64), starts)), pa.array(np.full(len(starts), total)),
+                 pa.array(sums[0]), pa.array(best + np.log10(np.mean([10 ** (s - best) for s in sums], axis=0)))],
+                ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return (texts(docs, _held_out(folds, fold).alias("held_out")).mapInArrow(ask, _ROWS).repartitionById(buckets, "bucket")
+            .mapInArrow(add_up, _ROWS).repartitionById(buckets, "home").sortWithinPartitions("block", "bucket")
+            .mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
+                               "score double"))
 
 
 def score_texts_job(spark: SparkSession, folder: str) -> DataFrame:

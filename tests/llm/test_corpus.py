@@ -108,20 +108,51 @@ def test_token_files_round_trip(spark, docs, by_id, nothing):
     assert token_files.tokenize(nothing, text, 2).count() == 0
 
 
+def bigram_score(tokens: list, words: Counter, pairs: Counter) -> float:
+    """Log10 probability of a text by the definition of the model; None is a text's end."""
+    mass, sums = sum(words.values()) + 0.1 * (len(words) + 1), []
+    for prior in language_model.PRIORS:
+        single = [(words[t] + 0.1) / mass for t in tokens]
+        sums.append(sum(math.log10(s if prior == math.inf else (pairs[a, b] + prior * s) / (words[a] + prior))
+                        for a, b, s in zip([None, *tokens], tokens, single)))
+    return max(sums) + math.log10(sum(10 ** (s - max(sums)) for s in sums) / len(sums))
+
+
 def test_language_model(docs, by_id, nothing):
     tokens = {d: [*t.encode().lower().split(), None] for d, t in by_id.items()}
     held = {d: zlib.crc32(str(d).encode()) % 10 == 0 for d in by_id}
     counts = Counter(t for d, ts in tokens.items() if not held[d] for t in ts)
+    pairs = Counter(p for d, ts in tokens.items() if not held[d] for p in zip([None, *ts], ts))
     total = sum(counts.values())
     for r in language_model.score_texts(docs).collect():
         mine = tokens[r["doc_id"]]
         base = sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in mine)
         assert (r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]) == (
             held[r["doc_id"]], len(mine), sum(counts[t] > 0 for t in mine), total)
-        assert r["base_score"] == pytest.approx(base) and r["score"] <= 0
+        assert r["base_score"] == pytest.approx(base) and r["score"] == pytest.approx(bigram_score(mine, counts, pairs))
     assert language_model.score_texts(nothing).count() == 0
 
 
+def test_language_model_counts_rare_pairs_in_large_corpora(spark):
+    # Invented texts: pairs seen once must count beside 17 million other tokens.
+    few = [(i, f"red{i % 7} fox{i % 5} runs home") for i in range(60)]
+    many = spark.range(1000, 1400).selectExpr("id", "repeat('x ', 50000)")
+    docs = spark.createDataFrame(few, "doc_id long, text string").union(many)
+    learnt = [zlib.crc32(str(d).encode()) % 10 != 0 for d in range(1400)]
+    pairs, words = Counter(), Counter()
+    for d, text in few:
+        tokens = [*text.split(), None]
+        if learnt[d]:
+            words.update(tokens)
+            pairs.update(zip([None, *tokens], tokens))
+    long = sum(learnt[1000:])
+    words.update({"x": 50_000 * long, None: long})
+    pairs.update({(None, "x"): long, ("x", "x"): 49_999 * long, ("x", None): long})
+    assert sum(words.values()) > 1 << 24
+    got = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs).where("doc_id < 1000").collect()}
+    assert got == {d: pytest.approx(bigram_score([*text.split(), None], words, pairs)) for d, text in few}
+
+
 def test_largest_products(spark):
     rng = random.Random(5)
     vectors = {i: [rng.randint(-9, 9) for _ in range(6)] for i in range(900)}
