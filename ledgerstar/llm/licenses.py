@@ -1,8 +1,8 @@
 """Search for license notices in texts: where they stand and how much of the notice is there.
 
-Notices are cut into overlapping word runs, of which winnowing selects some.
-An index of these runs finds the places in a text that may hold a notice; an
-alignment within a narrow band around each place tells how much matches.
+A text can hold a notice only where enough of the notice's words stand close
+together.  At these places the longest common run of words, in order but with
+gaps, tells how much of the whole notice matches.
 """
 
 from __future__ import annotations
@@ -12,10 +12,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerstar.llm.tables import int64s, read_table, texts
-from ledgerstar.llm.words import find_words, runs, sequence_hashes, slices
+from ledgerstar.llm.words import find_words, slices
 
 #: Public license notices, as (license, text).
 NOTICES = (
@@ -34,98 +33,103 @@ NOTICES = (
             "documentation files"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
-GRAM = 3
-WINDOW = 2
-BAND = 4
+#: Words that may stand between those of a notice: a quarter of its length, or this many if that is more.
+SLACK = 4
 _BREAKS = np.array([not (chr(b).isalnum() or b >= 0x80) for b in range(256)])
 
 
-def winnow(prints: np.ndarray, window: int) -> np.ndarray:
-    """Positions of the smallest fingerprint of every ``window`` in a row."""
-    if len(prints) <= window:
-        return np.unique(np.argmin(prints)) if len(prints) else np.zeros(0, np.int64)
-    views = np.lib.stride_tricks.sliding_window_view(prints, window)
-    return np.unique(np.argmin(views, axis=1) + np.arange(len(views)))
+class Notice:
+    """A notice's words, each with its places as bits, forwards and backwards."""
+
+    def __init__(self, name: str, words: list[int], percent: int):
+        self.name, self.size = name, len(words)
+        self.needed = max(1, -(-percent * self.size // 100))
+        self.reach = self.size + max(SLACK, self.size // 4)
+        self.places: tuple[dict[int, int], dict[int, int]] = {}, {}
+        for places, some in zip(self.places, (words, words[::-1])):
+            for i, word in enumerate(some):
+                places[word] = places.get(word, 0) | 1 << i
+
+    def common(self, text: list[int], backwards: bool = False) -> tuple[int, int]:
+        """Most words of the notice that ``text`` holds in order, and after how many of its words they are complete."""
+        places, everything = self.places[backwards], (1 << self.size) - 1
+        # A zero bit in ``left`` marks a place at which the longest common sequence grows.
+        left, most, end = everything, 0, 0
+        for i, word in enumerate(text):
+            if at := places.get(word):
+                hit = left & at
+                left = (left + hit | left - hit) & everything
+                if (count := self.size - left.bit_count()) > most:
+                    most, end = count, i + 1
+        return most, end
+
+    def find(self, text: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Matched words, first and end word of the passages from ``starts`` that hold enough of the notice."""
+        best = limit = count = last = 0
+        for start in starts.tolist():
+            # Passages that overlap the last one found must be better.
+            wanted = best + 1 if start < limit else self.needed
+            # One step to the right adds one matched word at most.
+            if last and count + start - last + 1 < wanted:
+                continue
+            words = text[start:start + self.reach].tolist()
+            count, end = self.common(words)
+            last = start + 1
+            if count >= wanted:
+                _, length = self.common(words[:end][::-1], backwards=True)
+                best, limit = count, start + end
+                yield count, limit - length, limit
 
 
 class NoticeIndex:
-    """Selected fingerprints of all notices, with the notice and position of each."""
+    """All notices, with a table of the words that each one has."""
 
-    def __init__(self, notices: tuple[tuple[str, str], ...]):
+    def __init__(self, notices: tuple[tuple[str, str], ...], percent: int):
         found = find_words(pa.array([t.encode() for _, t in notices], pa.binary()), lower=True, space=_BREAKS)
         hashes = found.hashes()
-        self.names = [name for name, _ in notices]
-        self.words = [hashes[a:b] for a, b in zip(found.bounds, found.bounds[1:])]
-        entries = []
-        for nth, words in enumerate(self.words):
-            prints = sequence_hashes(words, np.arange(max(len(words) - GRAM + 1, 0)), GRAM)
-            entries += [(int(prints[i]), nth, int(i)) for i in winnow(prints, WINDOW)]
-        entries.sort()
-        self.prints = np.array([p for p, _, _ in entries] + [2**64 - 1], np.uint64)
-        self.notice, self.place = (np.array([e[i] for e in entries], np.int64) for i in (1, 2))
-
-    def candidates(self, prints: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Fingerprint position, notice and position in the notice of every hit."""
-        first = np.searchsorted(self.prints, prints)
-        for at in np.flatnonzero(self.prints[first] == prints):
-            entry = int(first[at])
-            while entry < len(self.notice) and self.prints[entry] == prints[at]:
-                yield int(at), int(self.notice[entry]), int(self.place[entry])
-                entry += 1
-
-
-def align(notice: np.ndarray, text: np.ndarray, shift: int, band: int = BAND) -> tuple[int, int, int]:
-    """Words of ``notice`` matched in order within ``band`` of the diagonal ``shift``; first and end word in the text."""
-    # Column j stands for text word i + shift + j - band; each cell keeps matches, first and end.
-    row = [(0, 0, 0)] * (2 * band + 1)
-    for i, word in enumerate(notice):
-        new: list[tuple[int, int, int]] = []
-        for j in range(2 * band + 1):
-            at = i + shift + j - band
-            best = row[j + 1] if j < 2 * band else (0, 0, 0)
-            if new and new[-1][0] > best[0]:
-                best = new[-1]
-            if 0 <= at < len(text) and text[at] == word and row[j][0] + 1 > best[0]:
-                matches, first, _ = row[j]
-                best = (matches + 1, first if matches else at, at + 1)
-            new.append(best)
-        row = new
-    return max(row, key=lambda cell: (cell[0], cell[1] - cell[2]))
+        parts = [hashes[a:b] for a, b in zip(found.bounds, found.bounds[1:])]
+        self.notices = [Notice(name, words.tolist(), percent) for (name, _), words in zip(notices, parts)]
+        self.words = np.unique(hashes)
+        self.has = np.array([np.isin(self.words, words) for words in parts])
+
+    def candidates(self, hashes: np.ndarray, docs: np.ndarray) -> Iterator[tuple[Notice, np.ndarray]]:
+        """Places from which a document has as many words of a notice, within its reach, as a match needs."""
+        if not len(self.words):
+            return
+        word = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        known = np.flatnonzero(self.words[word] == hashes)
+        word = word[known]
+        for notice, has in zip(self.notices, self.has):
+            at = known[has[word]]
+            if notice.size and len(at) >= notice.needed:
+                first, last = at[:len(at) - notice.needed + 1], at[notice.needed - 1:]
+                yield notice, first[(last - first < notice.reach) & (docs[first] == docs[last])]
 
 
 def find_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, percent: int = 75) -> DataFrame:
     """License notices of which a text holds ``percent`` or more of the words, in order.
 
     ``docs`` needs ``doc_id`` and ``text``; further columns are ignored.
+    ``notices`` are (license, text).
     Returns ``doc_id``, ``license``, ``first_word`` and ``end_word`` (positions
     in the text; signs part words), ``matched`` words and ``coverage``.  Case
     and signs don't matter.  Where notices overlap, the one with more matched
     words is reported.  Null and empty texts hold none.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(notices)
+    shared = docs.sparkSession.sparkContext.broadcast(NoticeIndex(notices, percent))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = NoticeIndex(shared.value)
+        index = shared.value
         for batch in batches:
             for part in slices(batch, "text"):
                 found = find_words(part.column("text"), lower=True, space=_BREAKS)
-                hashes, bounds = found.hashes(), found.bounds
-                starts, docs_ = runs(bounds, GRAM)
-                places: dict[tuple[int, int], set[int]] = {}
-                for at, notice, place in index.candidates(sequence_hashes(hashes, starts, GRAM)):
-                    doc = int(docs_[at])
-                    places.setdefault((doc, notice), set()).add(int(starts[at] - bounds[doc]) - place)
+                hashes, bounds, of_word = found.hashes(), found.bounds, found.doc_of_word()
                 spans: dict[int, list[tuple]] = {}
-                for (doc, notice), shifts in places.items():
-                    text, last = hashes[bounds[doc]:bounds[doc + 1]], None
-                    for shift in sorted(shifts):
-                        if last is not None and shift - last <= BAND:
-                            continue
-                        last = shift
-                        words = index.words[notice]
-                        matched, first, end = align(words, text, shift)
-                        if 100 * matched >= percent * len(words):
-                            spans.setdefault(doc, []).append((matched, matched / len(words), first, end, index.names[notice]))
+                for notice, starts in index.candidates(hashes, of_word):
+                    for some in np.split(starts, np.flatnonzero(np.diff(of_word[starts])) + 1) if len(starts) else ():
+                        doc = int(of_word[some[0]])
+                        for matched, first, end in notice.find(hashes[bounds[doc]:bounds[doc + 1]], some - bounds[doc]):
+                            spans.setdefault(doc, []).append((matched, matched / notice.size, first, end, notice.name))
                 ids, rows = int64s(part, "doc_id"), []
                 for doc, some in spans.items():
                     taken: list[tuple[int, int]] = []

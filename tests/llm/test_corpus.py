@@ -188,6 +188,12 @@ def test_license_notices(spark):
     assert sorted((r["doc_id"], r["license"], r["first_word"], r["end_word"]) for r in got) == [(1, "MIT", 2, 7), (4, "Apache-2.0", 0, 9)]
 
 
+def test_license_notices_with_a_word_missing(spark):
+    rows = [(1, "Released under MIT License"), (2, "Released under an MIT License"), (3, "Released by the press")]
+    got = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"], r["matched"]) for r in got) == [(1, "MIT", 4), (2, "MIT", 4)]
+
+
 def test_benchmark_items(spark, docs, by_id, nothing):
     items = [(n, by_id[3 * n]) for n in range(20, 40)] + [(99, None), (98, "too short")]
     bench = spark.createDataFrame(items, "item_id long, text string")
