@@ -8,6 +8,8 @@ gaps, tells how much of the whole notice matches.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -16,28 +18,52 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerstar.llm.tables import int64s, read_table, texts
 from ledgerstar.llm.words import find_words, slices
 
-#: Public license notices, as (license, text).
-NOTICES = (
+_GNU = (("GPL-2.0", "program", "", "2"), ("GPL-3.0", "program", "", "3"), ("LGPL-2.1", "library", "Lesser", "2.1"),
+        ("LGPL-3.0", "library", "Lesser", "3"), ("AGPL-3.0", "program", "Affero", "3"))
+_GNU_TERMS = ("This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} General Public "
+              "License as published by the Free Software Foundation, either version {2} of the License, or (at your option) any "
+              "later version.")
+_GNU_REST = (" This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+             "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} General Public License for more "
+             "details. You should have received a copy of the GNU {1} General Public License along with this {0}.")
+_CREATIVE_COMMONS = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                     ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+#: Notices that stand for a license whose text is elsewhere, as (license, text).
+SHORT_NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
-                   "http://www.apache.org/licenses/LICENSE-2.0"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-            "following conditions are met"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation"),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+                   "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless "
+                   "required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+                   '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the '
+                   "specific language governing permissions and limitations under the License."),
+    ("Apache", "Released under the Apache License."),
+    ("BSD", "Released under the BSD License."),
+    ("GPL", "Released under the GNU General Public License."),
     ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    *((name, f"This work is licensed under the GNU {kind} General Public License, version {version}.") for name, _, kind, version in _GNU),
+    *((name, _GNU_TERMS.format(*words)) for name, *words in _GNU),
+    *((name, (_GNU_TERMS + _GNU_REST).format(*words)) for name, *words in _GNU),
+    *((f"CC-{code}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.")
+      for code, name in _CREATIVE_COMMONS),
+    *((f"CC-{code}-4.0", f"Creative Commons {name} 4.0 International License") for code, name in _CREATIVE_COMMONS),
+    *((f"CC-{code}-4.0", f"Licensed under CC {code} 4.0.") for code, _ in _CREATIVE_COMMONS),
 )
 #: Words that may stand between those of a notice: a quarter of its length, or this many if that is more.
 SLACK = 4
 _BREAKS = np.array([not (chr(b).isalnum() or b >= 0x80) for b in range(256)])
 
 
+@cache
+def known_notices() -> tuple[tuple[str, str], ...]:
+    """The short notices and the whole license texts, as (license, text)."""
+    whole = sorted((f.name, f.read_text("utf-8")) for f in files("ledgerstar.llm").joinpath("notices").iterdir() if f.name.endswith(".txt"))
+    return SHORT_NOTICES + tuple((name.removesuffix(".txt"), text) for name, text in whole)
+
+
 class Notice:
     """A notice's words, each with its places as bits, forwards and backwards."""
 
@@ -106,17 +132,17 @@ class NoticeIndex:
                 yield notice, first[(last - first < notice.reach) & (docs[first] == docs[last])]
 
 
-def find_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, percent: int = 75) -> DataFrame:
+def find_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] | None = None, percent: int = 75) -> DataFrame:
     """License notices of which a text holds ``percent`` or more of the words, in order.
 
     ``docs`` needs ``doc_id`` and ``text``; further columns are ignored.
-    ``notices`` are (license, text).
+    ``notices`` are (license, text); by default all known ones.
     Returns ``doc_id``, ``license``, ``first_word`` and ``end_word`` (positions
     in the text; signs part words), ``matched`` words and ``coverage``.  Case
     and signs don't matter.  Where notices overlap, the one with more matched
     words is reported.  Null and empty texts hold none.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(NoticeIndex(notices, percent))
+    shared = docs.sparkSession.sparkContext.broadcast(NoticeIndex(known_notices() if notices is None else notices, percent))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value

@@ -194,6 +194,22 @@ def test_license_notices_with_a_word_missing(spark):
     assert sorted((r["doc_id"], r["license"], r["matched"]) for r in got) == [(1, "MIT", 4), (2, "MIT", 4)]
 
 
+def test_license_notices_tell_neighbours_apart(spark):
+    gnu = ("This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1}General Public License "
+           "as published by the Free Software Foundation; either version {2} of the License, or (at your option) any later version.")
+    notices = dict(licenses.known_notices())
+    cases = [("GPL-2.0", gnu.format("program", "", "2")), ("GPL-3.0", gnu.format("program", "", "3")),
+             ("LGPL-2.1", gnu.format("library", "Lesser ", "2.1")),
+             ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+             ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+             ("BSD", "Released under the BSD License"),
+             *((name, notices[name]) for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-3.0"))]
+    docs = spark.createDataFrame([(i, f"before it {text} after it") for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    got = sorted(licenses.find_notices(docs).collect())
+    assert [(r["doc_id"], r["license"]) for r in got] == [(i, name) for i, (name, _) in enumerate(cases)]
+    assert all(r["first_word"] == 2 for r in got) and all(r["coverage"] == 1 for r in got[6:])
+
+
 def test_benchmark_items(spark, docs, by_id, nothing):
     items = [(n, by_id[3 * n]) for n in range(20, 40)] + [(99, None), (98, "too short")]
     bench = spark.createDataFrame(items, "item_id long, text string")
