@@ -22,8 +22,8 @@ from ledgerstar.session import run_workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not."""
-    return keep_clean(docs, fit(docs, read_table(spark, sf_dir, "labels")), 0.5)
+    """Drop documents that count as toxic."""
+    return keep_clean(docs, fit(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ DIMENSION = 8
 GRAMS = (3, 4, 5)
 #: Labelled texts that the model learns from, half of each class where there are enough.
 TRAINING_TEXTS = 4_000
+#: Texts count as toxic from this score.  Higher values lose more in recall than they gain in precision.
+TOXIC_FROM = 0.3
 #: Letters, digits and all bytes beyond ASCII make words; other signs part them.
 _BREAKS = np.array([not (chr(b).isalnum() or b >= 0x80) for b in range(256)])
 
@@ -176,7 +178,7 @@ def score(docs: DataFrame, model: Classifier) -> DataFrame:
     return texts(docs).mapInArrow(work, "doc_id long, score double")
 
 
-def keep_clean(docs: DataFrame, model: Classifier, threshold: float) -> DataFrame:
+def keep_clean(docs: DataFrame, model: Classifier, threshold: float = TOXIC_FROM) -> DataFrame:
     """The rows whose text scores below ``threshold``, with all their columns."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -194,7 +196,7 @@ def unseen(folds: int = 4, fold: int = 2):
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
-def toxicity_job(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+def toxicity_job(spark: SparkSession, folder: str, threshold: float = TOXIC_FROM) -> DataFrame:
     """Toxicity of all documents, a quarter of them unseen in training."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     return score(docs, fit(docs, labels.where(~unseen()))).select(

@@ -8,8 +8,10 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
+import corpus_pipeline
 from ledgerstar.llm import (
     byte_bpe, decontamination, jaccard_join, language_model, licenses, substring_dedup, token_files, toxicity,
     vector_search, web_archive,
@@ -220,6 +222,15 @@ def test_benchmark_items(spark, docs, by_id, nothing):
     assert decontamination.find_benchmark_items(docs, bench.limit(0)).count() == 0
 
 
+def test_corpus_drops_what_counts_as_toxic(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "river stone")], "doc_id long, text string")
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: None)
+    for chance, left in ((0.4, 0), (0.2, 1)):
+        model = toxicity.Classifier(np.zeros(toxicity.BUCKETS, np.float32), math.log(chance / (1 - chance)))
+        monkeypatch.setattr(corpus_pipeline, "fit", lambda *_, model=model: model)
+        assert corpus_pipeline.drop_toxic(spark, docs, "").count() == left
+
+
 def test_toxicity_knows_unseen_misspellings(spark):
     # Invented texts: "grumblefish" stands for an insult.
     rng = random.Random(1)
