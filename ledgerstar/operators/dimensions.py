@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.operators.keys import assign_ids
-from ledgerstar.operators.util import as_list
+from ledgerstar.operators.util import as_list, stored
 
 UNKNOWN_ID = 1
 UNKNOWN_CODE = "INC"
@@ -59,6 +59,8 @@ def build_dimension(rows: DataFrame, key: str, attrs: Mapping[str, str], order:
         start = int(start_row["m"] or UNKNOWN_ID) + 1
     flat = members.select(key_out, *[F.col(f"_first._o{i}").alias(f"_o{i}") for i in range(len(order))],
                           *[F.col(f"_row.{o}").alias(o) for o in attrs.values()])
+    # Numbering reads its input twice: the few members are stored, so the rows are read once.
+    flat = stored(flat, f"members-{key_out}")
     ided = assign_ids(flat, [*[f"_o{i}" for i in range(len(order))], key_out], id_col, start=start,
                       bucket_width=range_width)
     cols = [id_col, key_out, *attrs.values()]
@@ -75,6 +77,7 @@ def date_dimension(rows: DataFrame, col: str, quarter: bool = False, id_col: str
     dates = (rows.select(F.col(col).cast("timestamp_ntz").alias(key_out))
              .where(F.col(key_out).isNotNull() & (F.col(key_out) != unknown_ts))
              .distinct())
+    dates = stored(dates, f"members-{key_out}")
     ided = assign_ids(dates, [key_out], id_col, start=UNKNOWN_ID + 1, bucket_width=DATE_RANGE)
     spark = rows.sparkSession
     unknown_row = spark.range(1).select(F.lit(UNKNOWN_ID).cast("bigint").alias(id_col), unknown_ts.alias(key_out))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerstar.session import join_path, run_workspace
+
 
 def as_list(value) -> list:
     if value is None:
@@ -31,14 +35,19 @@ def spread(df: DataFrame) -> DataFrame:
     row group would otherwise run in a single task.  Large inputs already
     have more partitions than cores, and are left as they are.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            return df.repartition(cores)
-    except Exception:
-        # Sessions without RDD access keep the input partitioning.
-        return df
-    return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new Parquet folder of this run and read it back.
+
+    Later steps read only the columns they need, know the size for their
+    joins, and never repeat the work before it, whatever executor is lost.
+    """
+    path = join_path(run_workspace(df.sparkSession, label), uuid.uuid4().hex[:8])
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def typed_null(dtype: str):

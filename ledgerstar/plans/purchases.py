@@ -13,15 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.functions.text import blank_to_null, label_to_code, trim_unicode
+from ledgerstar.functions.text import blank_to_null, is_blank, label_to_code, trim_unicode
 from ledgerstar.operators.dimensions import UNKNOWN_CODE, UNKNOWN_TEXT, build_dimension, date_dimension
 from ledgerstar.operators.joins import enrich, lookup_first, resolve_key
 from ledgerstar.operators.keys import keep_first
 from ledgerstar.operators.predicates import starts_with_word
-from ledgerstar.operators.util import broadcast_small
+from ledgerstar.operators.util import broadcast_small, stored
 from ledgerstar.plans import sql_text as _sql
-from ledgerstar.plans.staging import stage_doc_headers, stage_doc_lines
-from ledgerstar.session import ensure_checkpoint_dir
+from ledgerstar.plans.staging import latest_line_versions, stage_doc_headers, stage_doc_lines
 from ledgerstar.sources.tables import read_table
 
 PURCHASE_CATEGORY_WORD = "Achats"
@@ -145,18 +144,32 @@ def purchases_fact(ordered: DataFrame, date_dim: DataFrame, supplier: DataFrame,
     return fact.select(*PURCHASES_FACT_COLUMNS)
 
 
+def purchases_line_fact(lines: DataFrame, fact: DataFrame) -> DataFrame:
+    """One row per line of a purchase document, with the ids and the net total of the document.
+
+    ``lines`` has one staged row per line number, ``fact`` one row per
+    document.  Lines meet their document by its trimmed number; lines without
+    a number belong to none.
+    """
+    heads = fact.select("order_no", "date_id", "supplier_id", "shipping_id", F.col("net_total").alias("header_net_total"))
+    numbered = lines.withColumn("order_no", trim_unicode("do_piece")).where(~is_blank("order_no"))
+    return numbered.join(heads, "order_no").select(
+        F.col("dl_no").alias("line_no"), "order_no", "date_id", "supplier_id", "shipping_id", F.col("ar_ref").alias("article_code"),
+        F.col("dl_qte").alias("quantity"), F.col("dl_prixunitaire").alias("unit_price"), F.col("dl_montantht").alias("net_amount"),
+        "header_net_total")
+
+
 class PurchasesStar:
     """The purchases star over staged headers and lines and master tables.
 
     The wide table (one row per purchase document) feeds five dimensions and
-    the fact, so it is computed once and checkpointed; the rest stays lazy.
+    the fact, so it is written once, as Parquet; everything after it reads only the
+    columns it needs.
     """
 
     def __init__(self, headers, lines, articles, families, accounts, materialize: bool = True):
         ordered = purchases_wide_ordered(headers, lines, articles, families, accounts)
-        if materialize:
-            ensure_checkpoint_dir(ordered.sparkSession)
-        self.ordered = ordered.checkpoint() if materialize else ordered
+        self.ordered = stored(ordered, "purchases-wide") if materialize else ordered
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, make):
@@ -235,6 +248,13 @@ def purchases_fact_job(spark: SparkSession, source: str) -> DataFrame:
     return purchases_star_from_source(spark, source).fact
 
 
+def purchases_line_fact_job(spark: SparkSession, source: str) -> DataFrame:
+    """Write the line fact and return it."""
+    lines = latest_line_versions(stage_doc_lines(read_table(spark, source, "doc_lines")),
+                                 ["do_piece", "ar_ref", "dl_qte", "dl_prixunitaire", "dl_montantht"])
+    return stored(purchases_line_fact(lines, purchases_star_from_source(spark, source).fact), "purchases-line-fact")
+
+
 # --- reference SQL (DuckDB, over the extract tables as views) ------------------------------
 
 
@@ -347,3 +367,9 @@ SUPPLIER_DIM_SQL = PURCHASES_STAR_CTES + "\nSELECT * FROM sup_dim"
 PURCHASES_DATE_DIM_SQL = PURCHASES_STAR_CTES + "\nSELECT * FROM date_dim"
 SHIPPING_DIM_SQL = PURCHASES_STAR_CTES + "\nSELECT * FROM ship_dim"
 PURCHASES_FACT_SQL = PURCHASES_STAR_CTES + "\nSELECT * FROM pfact"
+
+PURCHASES_LINE_FACT_SQL = PURCHASES_STAR_CTES + f""",
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dl_no ORDER BY extracted_at DESC, row_pos DESC) AS rn FROM sl) WHERE rn = 1)
+SELECT l.dl_no AS line_no, f.order_no, f.date_id, f.supplier_id, f.shipping_id, l.ar_ref AS article_code, l.dl_qte AS quantity,
+       l.dl_prixunitaire AS unit_price, l.dl_montantht AS net_amount, f.net_total AS header_net_total
+FROM latest l JOIN pfact f ON {_sql.trim('l.do_piece')} = f.order_no"""

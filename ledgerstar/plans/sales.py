@@ -16,10 +16,9 @@ from ledgerstar.functions.mapping import map_lookup
 from ledgerstar.functions.text import blank_to_null, is_blank, trim_unicode
 from ledgerstar.operators.dimensions import UNKNOWN_CODE, UNKNOWN_TEXT, build_dimension, date_dimension
 from ledgerstar.operators.joins import resolve_key
-from ledgerstar.operators.util import broadcast_small
+from ledgerstar.operators.util import broadcast_small, stored
 from ledgerstar.plans import sql_text as _sql
 from ledgerstar.plans.staging import stage_doc_lines, stage_lines_flagged
-from ledgerstar.session import ensure_checkpoint_dir
 from ledgerstar.sources.tables import read_table
 
 # Family label implied by a sub-family label when the family's own label is blank.
@@ -147,17 +146,14 @@ def sales_fact(ordered: DataFrame, customer_dim: DataFrame, article_dim: DataFra
 class SalesStar:
     """The sales star over staged lines and master tables.
 
-    The wide table feeds four dimensions and the fact, so it is computed once
-    and checkpointed into the session's checkpoint folder; everything after
-    it stays lazy.
+    The wide table feeds four dimensions and the fact, so it is written
+    once, as Parquet; everything after it reads only the columns it needs.
     """
 
     def __init__(self, lines: DataFrame, articles: DataFrame, families: DataFrame, accounts: DataFrame,
                  materialize: bool = True):
         ordered = sales_wide_ordered(lines, articles, families, accounts)
-        if materialize:
-            ensure_checkpoint_dir(ordered.sparkSession)
-        self.ordered = ordered.checkpoint() if materialize else ordered
+        self.ordered = stored(ordered, "sales-wide") if materialize else ordered
         self._dims: dict[str, DataFrame] = {}
 
     @property
@@ -223,7 +219,8 @@ def sales_customer_dim_job(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sales_date_dim_job(spark: SparkSession, source: str) -> DataFrame:
-    return sales_star_from_source(spark, source).date
+    """The dates are those of the staged lines: master data adds none, so none is joined."""
+    return sales_date_dim(stage_doc_lines(read_table(spark, source, "doc_lines")).select(F.col("dl_datebl").alias("delivery_date")))
 
 
 def sales_fact_job(spark: SparkSession, source: str) -> DataFrame:

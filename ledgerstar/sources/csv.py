@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from csv import reader
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,3 +104,53 @@ def text_mismatches(original: DataFrame, read_back: DataFrame) -> DataFrame:
     return joined.agg(F.sum(F.greatest(F.coalesce("n_orig", F.lit(0)) - F.coalesce("n_read", F.lit(0)),
                                        F.lit(0))).cast("bigint").alias("mismatches"))
 
+
+
+# --- deliveries whose columns change from file to file --------------------------------------
+
+
+def _first_line(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
+    try:
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
+
+
+def file_headers(spark: SparkSession, path: str) -> dict[str, tuple[str, ...]]:
+    """The trimmed column names of every CSV file under ``path``, by file.
+
+    Only names and first lines reach the driver, never rows.
+    """
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+              .load(path).where("length > 0").select("path"))
+    files = [unquote(r["path"]) for r in listed.collect()]
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        lines = pool.map(lambda file: _first_line(spark, file), files)
+    return {file: tuple(_clean_header(name) for name in next(reader([line]), [])) for file, line in zip(files, lines)}
+
+
+def read_changing_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Read CSV files that differ in their columns as one table of text.
+
+    Columns are matched by trimmed header name; of a name that a file has twice
+    the first counts.  A column that a file lacks is null, one that is not
+    asked for is left out, and empty text is null.  Files that share a header
+    are read together.  Each file is read by one task, as its values may hold
+    line breaks.
+
+    Also returns, per file, its ``missing`` and ``unknown`` columns.
+    """
+    headers = file_headers(spark, path)
+    parts = []
+    for header in sorted(set(headers.values())):
+        files = [f for f, h in headers.items() if h == header]
+        places = ", ".join(f"_c{i} string" for i in range(len(header)))
+        raw = spark.read.options(**READ_OPTIONS).schema(places).option("enforceSchema", "true").csv(files)
+        values = {c: F.col(f"_c{header.index(c)}") if c in header else F.lit(None).cast("string") for c in columns}
+        parts.append(raw.select(*(F.when(v != EMPTY_MARK, v).alias(c) for c, v in values.items())))
+    rows = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns))
+    report = [(f, [c for c in columns if c not in h], [c for c in h if c not in columns]) for f, h in sorted(headers.items())]
+    return rows, spark.createDataFrame(report, "file string, missing array<string>, unknown array<string>")
