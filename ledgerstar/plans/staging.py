@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -91,9 +93,16 @@ def stage_doc_lines(raw: DataFrame) -> DataFrame:
 HEADER_TYPES = {**{c: "timestamp" for c in HEADER_DATE_COLUMNS}, **{c: "decimal" for c in HEADER_MONEY_COLUMNS}}
 
 
+def stage_headers_flagged(raw: DataFrame) -> DataFrame:
+    """Staged headers plus a flag per row for dates and one for money that could not be read."""
+    parsers = {"_date_unparsed": (HEADER_DATE_COLUMNS, parse_timestamp), "_money_unparsed": (HEADER_MONEY_COLUMNS, parse_decimal)}
+    flags = {name: reduce(or_, (F.col(c).isNotNull() & parse(c).isNull() for c in cols)) for name, (cols, parse) in parsers.items()}
+    return cast_columns(raw.withColumns(flags), HEADER_TYPES).select(*STAGED_HEADER_COLUMNS, *flags)
+
+
 def stage_doc_headers(raw: DataFrame) -> DataFrame:
     """Parse header dates and money totals; text columns and repeats are kept as they are."""
-    return cast_columns(raw, HEADER_TYPES).select(*STAGED_HEADER_COLUMNS)
+    return stage_headers_flagged(raw).select(*STAGED_HEADER_COLUMNS)
 
 
 def stage_supplier_articles(raw: DataFrame) -> DataFrame:
@@ -141,6 +150,31 @@ def remove_own_output(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+# Staging rules that also say, in columns starting with ``_``, what they repaired or gave up on in a row.
+FLAGGED_RULES = {"doc_lines": stage_lines_flagged, "doc_headers": stage_headers_flagged}
+
+
+def stage_and_count(spark: SparkSession, name: str, raw: DataFrame, zone: str) -> tuple[DataFrame, DataFrame]:
+    """Stage one table into ``zone/<name>``, counting in the same pass what the cleaning rules did.
+
+    Returns the staged table and its counts: ``table_name``, ``measure`` (rows
+    read, dropped and written, then one per rule) and ``rows``.  The counts
+    are also written to ``zone/counts/<name>``.
+    """
+    read, kept = Observation(f"read {name}"), Observation(f"staged {name}")
+    rows = F.count(F.lit(1)).alias("rows")
+    staged = FLAGGED_RULES.get(name) or STAGE_RULES.get(name, stage_master)
+    staged = staged(raw.observe(read, rows))
+    flags = [c for c in staged.columns if c.startswith("_")]
+    staged = staged.observe(kept, rows, *(F.count_if(F.col(c)).alias(c) for c in flags)).drop(*flags)
+    staged.write.parquet(join_path(zone, name))
+    rows_in, found = read.get["rows"], kept.get
+    counts = [("read", rows_in), ("dropped", rows_in - found["rows"]), ("written", found["rows"]), *((c[1:], found[c]) for c in flags)]
+    report = spark.createDataFrame([(name, measure, n) for measure, n in counts], "table_name string, measure string, rows bigint")
+    report.coalesce(1).write.parquet(join_path(zone, "counts", name))
+    return spark.read.schema(staged.schema).parquet(join_path(zone, name)), report
+
+
 def _count_or_none(df: DataFrame) -> int | None:
     """Rows of a table whose staging failed; None when it cannot be read either."""
     try:
@@ -184,16 +218,23 @@ def stage_all_tables(spark: SparkSession, raw: dict[str, DataFrame], staging_zon
 # --- jobs over a folder of extract tables -------------------------------------------------
 
 
+def _staged_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """Write one staging table and log its counts; returns the table."""
+    staged, counts = stage_and_count(spark, name, read_table(spark, source, name), run_workspace(spark, "staging"))
+    logging.getLogger(__name__).info("staged %s: %s", name, {r["measure"]: r["rows"] for r in counts.collect()})
+    return staged
+
+
 def stage_doc_lines_job(spark: SparkSession, source: str) -> DataFrame:
-    return stage_doc_lines(read_table(spark, source, "doc_lines"))
+    return _staged_table(spark, source, "doc_lines")
 
 
 def stage_doc_headers_job(spark: SparkSession, source: str) -> DataFrame:
-    return stage_doc_headers(read_table(spark, source, "doc_headers"))
+    return _staged_table(spark, source, "doc_headers")
 
 
 def stage_supplier_articles_job(spark: SparkSession, source: str) -> DataFrame:
-    return stage_supplier_articles(read_table(spark, source, "supplier_articles"))
+    return _staged_table(spark, source, "supplier_articles")
 
 
 def latest_line_versions_job(spark: SparkSession, source: str) -> DataFrame:

@@ -100,15 +100,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _marker_numbers(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of all complete files of a marker, unordered."""
-    folder, name = path.rsplit("/", 1)
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files in a folder; none if it does not exist."""
     if not path_exists(spark, folder):
         return []
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [f.getPath().getName() for f in fs.listStatus(hpath)]
-    return [int(n[len(name) + 1:]) for n in names if n.startswith(name + ".") and n[len(name) + 1:].isdigit()]
+    return [f.getPath().getName() for f in fs.listStatus(hpath)]
+
+
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file: it is there or not, never half written.  An existing file stays as it is."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(hpath)
+
+
+def _marker_numbers(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of all complete files of a marker, unordered."""
+    folder, name = path.rsplit("/", 1)
+    return [int(n[len(name) + 1:]) for n in file_names(spark, folder) if n.startswith(name + ".") and n[len(name) + 1:].isdigit()]
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
@@ -152,6 +162,6 @@ def join_path(*parts: str) -> str:
 
 __all__ = [
     "RECOMMENDED_CONF", "build_session", "checkpoint_dir", "ensure_checkpoint_dir",
-    "run_workspace", "local_path", "path_exists", "write_marker", "read_marker",
+    "run_workspace", "local_path", "path_exists", "file_names", "create_empty", "write_marker", "read_marker",
     "join_path",
 ]

@@ -9,6 +9,7 @@ import pytest
 
 from ledgerstar.plans.closing import month_close_restatement
 from ledgerstar.plans.normalised import NormalisedZone, load_normalised_tables
+from ledgerstar.plans.staging import stage_and_count
 from ledgerstar.session import run_workspace
 from ledgerstar.sources.csv import read_changing_csv
 
@@ -78,3 +79,18 @@ def test_closed_months(spark, copies):
                                   "dl_no long, do_date timestamp_ntz, dl_montantht decimal(20,6), extracted_at timestamp_ntz, row_pos long")
     got = sorted(tuple(r) for r in month_close_restatement(lines).collect())
     assert got == [(dt.date(2024, 1, 1), 17, 17, 0, 1, 1, 1), (dt.date(2024, 2, 1), 0, 7, 7, 1, 0, 0)]
+
+
+def test_staging_counts_what_it_cleans(spark):
+    nothing = dict.fromkeys(["do_piece", "do_ref", "do_date", "ct_num", "ar_ref", "ac_refclient", "af_reffourniss", "dl_design", "dl_piecebl",
+                             "dl_piecebc", "dl_datebl", "dl_datebc", "dl_datepl", "dl_qte", "dl_qtebc", "dl_prixunitaire", "dl_montantht"])
+    some = [{"ac_refclient": "x", "dl_qte": "1,5"}, {"ac_refclient": "x", "dl_design": "LIVREE PAR BL 4512", "dl_qte": "2"},
+            {"ac_refclient": " ", "dl_qte": "7"}, {"af_reffourniss": "y", "dl_piecebl": "BL0042", "dl_datebl": "00/00/0000"}]
+    rows = [(i, *(nothing | row).values(), dt.datetime(2024, 1, 1), i) for i, row in enumerate(some)]
+    raw = spark.createDataFrame(rows, "dl_no long, " + ", ".join(f"{c} string" for c in nothing) + ", extracted_at timestamp_ntz, row_pos long")
+    zone = run_workspace(spark, "test-staging")
+    staged, counts = stage_and_count(spark, "doc_lines", raw, zone)
+    assert sorted((r["dl_no"], r["dl_piecebl"]) for r in spark.read.parquet(f"{zone}/doc_lines").collect()) == [(0, None), (1, "4512"), (3, None)]
+    assert staged.columns == raw.columns
+    assert {r["measure"]: r["rows"] for r in counts.collect()} == {
+        "read": 4, "dropped": 1, "written": 3, "qte_unparsed": 1, "delivery_no_nulled": 1, "delivery_no_recovered": 1, "date_unparsed": 1}
