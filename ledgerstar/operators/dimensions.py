@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstar.operators.keys import assign_ids
+from ledgerstar.operators.keys import POSITION_RANGE, assign_ids
 from ledgerstar.operators.util import as_list, stored
 
 UNKNOWN_ID = 1
@@ -25,8 +25,6 @@ def with_unknown_member(dim: DataFrame, values: Mapping[str, object]) -> DataFra
     return row.unionByName(dim)
 
 
-# Width of an id-numbering range on a row position: about a million rows per task.
-POSITION_RANGE = float(2 ** 20)
 # Width of an id-numbering range on a timestamp: 31 days, in seconds.
 DATE_RANGE = 31 * 86400.0
 

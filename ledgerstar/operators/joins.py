@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstar.operators.keys import keep_first
+from ledgerstar.operators.keys import keep_first, occurrence_index
 from ledgerstar.operators.util import as_list
 
 
@@ -74,24 +74,16 @@ def pair_by_occurrence(a: DataFrame, b: DataFrame, key_a: str, key_b: str, order
     A key with m rows on one side and n on the other gives min(m, n) rows:
     ``key``, ``occurrence`` and the requested columns of each side.  Per-key
     counts come from map-side-combined aggregations; only keys present on
-    both sides are numbered, and each side keeps at most K rows per key, K
-    being the largest min(m, n) of any key.  A literal ``row_number() <= K``
-    lets Spark cut every key to its first K rows inside each task before the
-    shuffle, so a key holding most rows on one side costs K rows per task.
+    both sides are numbered, up to the pairs they give.  Neither numbering nor
+    the join brings all rows of a key into one task.
     """
-    ca = a.where(F.col(key_a).isNotNull()).groupBy(F.col(key_a).alias("_k")).agg(F.count(F.lit(1)).alias("_m"))
-    cb = b.where(F.col(key_b).isNotNull()).groupBy(F.col(key_b).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    limits = ca.join(cb, "_k").select("_k", F.least("_m", "_n").alias("_lim"))
-    # One number: the largest pair count of any key.
-    bound = limits.agg(F.max("_lim").alias("k")).first()["k"] or 0
+    ca = a.where(F.col(key_a).isNotNull()).groupBy(F.col(key_a).alias("key")).agg(F.count(F.lit(1)).alias("_m"))
+    cb = b.where(F.col(key_b).isNotNull()).groupBy(F.col(key_b).alias("key")).agg(F.count(F.lit(1)).alias("_n"))
+    limits = ca.join(cb, "key").select("key", F.least("_m", "_n").alias("_limit"))
 
     def numbered(side: DataFrame, key: str, order, cols) -> DataFrame:
-        sel = side.select(F.col(key).alias("_k"), *[F.col(c) for c in dict.fromkeys([*as_list(order), *cols])])
-        kept = sel.join(limits.select("_k"), "_k", "left_semi")
-        w = Window.partitionBy("_k").orderBy(*as_list(order))
-        ranked = kept.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= F.lit(int(bound)))
-        return ranked.withColumn("occurrence", (F.col("_rn") - 1).cast("bigint"))
-
-    left = numbered(a, key_a, order_a, cols_a).select("_k", "occurrence", *cols_a)
-    right = numbered(b, key_b, order_b, cols_b).select("_k", "occurrence", *cols_b)
-    return left.join(right, ["_k", "occurrence"]).withColumnRenamed("_k", "key")
+        names = [c for c in dict.fromkeys([*as_list(order), *cols]) if c != "key"]
+        rows = side.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), *names)
+        return occurrence_index(rows, "key", order, limits=limits).select("key", "occurrence", *cols)
+
+    return numbered(a, key_a, order_a, cols_a).join(numbered(b, key_b, order_b, cols_b), ["key", "occurrence"])

@@ -8,6 +8,8 @@ a third of all rows still reaches the shuffle as one partial row per task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,10 +43,36 @@ def keep_latest(df: DataFrame, key, order, cols: Sequence[str] | None = None) ->
     return _pick(df, key, order, cols, "last")
 
 
-def occurrence_index(df: DataFrame, key, order, name: str = "occurrence") -> DataFrame:
-    """Zero-based position of each row within its key, by ``order``."""
-    w = Window.partitionBy(*as_list(key)).orderBy(*as_list(order))
-    return df.withColumn(name, (F.row_number().over(w) - 1).cast("bigint"))
+#: Width of a numbering range on a row position: about a million rows per task.
+POSITION_RANGE = float(2 ** 20)
+
+
+def occurrence_index(df: DataFrame, key, order, name: str = "occurrence", limits: DataFrame | None = None,
+                     range_width: float = POSITION_RANGE) -> DataFrame:
+    """Zero-based position of each row within its key, by ``order`` (a total order within a key).
+
+    A key may hold most rows, so no task gets a key whole: rows are numbered
+    within ranges of ``range_width`` on the leading order column (numeric or
+    timestamp), and each range starts after the counts of those before it.
+
+    ``limits`` keeps only keys that it lists, and of each only the first
+    ``_limit`` rows; its other columns are the key's.  Null keys are one key.
+    """
+    key, order = as_list(key), as_list(order)
+    lead = F.floor(_lead_number(df, order[0]) / F.lit(float(range_width))).cast("bigint")
+    ranged = df.withColumn("_range", F.coalesce(lead, F.lit(-(2 ** 63)).cast("bigint")))
+    before = Window.partitionBy(*key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(*key, "_range").agg(F.count(F.lit(1)).alias("_n")).withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    if limits is not None:
+        offsets = offsets.join(limits, key).where(F.col("_offset") < F.col("_limit"))
+    right = offsets.select(*(F.col(c).alias(f"_k{i}") for i, c in enumerate(key)), F.col("_range").alias("_r"), "_offset",
+                           *(["_limit"] if limits is not None else []))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(key)), F.col("_range") == F.col("_r"))
+    place = F.col("_offset") + F.row_number().over(Window.partitionBy(*key, "_range").orderBy(*order)) - 1
+    numbered = ranged.join(right, same).withColumn(name, place.cast("bigint"))
+    if limits is not None:
+        numbered = numbered.where(F.col(name) < F.col("_limit"))
+    return numbered.select(*df.columns, name)
 
 
 def _bucket_expr(c: Column, bounds: list) -> Column:

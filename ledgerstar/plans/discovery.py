@@ -1,9 +1,11 @@
 """Join-key discovery between the document headers and every other extracted table.
 
-Each table is reduced to ``(table, column, value, rows)`` by one unpivot and a
-map-side-combined count, then base and target counts meet in one join on
-``value``.  A hot value arrives as one pre-aggregated row per column, so no
-key explodes, and every table is scanned once however many columns it has.
+Each table is reduced to rows per column and value by one unpivot and a
+map-side-combined count, then base and target counts meet in one join.  Values
+are told apart by 128 bits of hashes, and those in no header column are left
+out first, so no text and few rows are shuffled.  A hot value arrives as one
+pre-aggregated row per column, so no key explodes, and every table is scanned
+once however many columns it has.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.operators.joins import pair_by_occurrence, restrict_to_shared
 from ledgerstar.operators.keys import top_k
+from ledgerstar.operators.util import broadcast_small, stored
 from ledgerstar.sources.tables import read_table
 
 BASE_TABLE = "doc_headers"
@@ -24,12 +27,26 @@ TARGET_TABLES = ("doc_lines", "articles", "families", "accounts", "supplier_arti
 IGNORED_COLUMNS = ("row_pos",)
 
 
-def value_counts(df: DataFrame, table: str, columns) -> DataFrame:
-    """``(table_name, column_name, value, n)``: rows per non-null value, compared as text."""
+# A filter of header keys has so many words of 64 bits: about 33 million bits, whatever the size of the tables.
+FILTER_WORDS = 1 << 19
+
+
+def hashed_values(df: DataFrame, columns) -> DataFrame:
+    """``column_name`` and two 64-bit hashes of every non-null value, compared as text."""
     stack = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in columns)
     pairs = df.selectExpr(f"stack({len(columns)}, {stack}) AS (column_name, value)").where(F.col("value").isNotNull())
-    return pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit(table).alias("table_name"), "column_name", "value", "n")
+    return pairs.select("column_name", F.xxhash64("value").alias("h"), F.xxhash64(F.lit("second"), "value").alias("g"))
+
+
+def key_filter(keys: DataFrame) -> DataFrame:
+    """One bit for every hash among ``keys``, as ``word`` numbers and their ``bits``."""
+    return keys.groupBy(F.pmod("g", F.lit(FILTER_WORDS)).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(pmod(h, 64) as int))")).alias("bits"))
+
+
+def value_counts(values: DataFrame) -> DataFrame:
+    """Rows per column and value."""
+    return values.groupBy("column_name", "h", "g").agg(F.count(F.lit(1)).alias("n"))
 
 
 def discover_join_keys(base: DataFrame, targets: dict[str, DataFrame], base_columns=BASE_COLUMNS,
@@ -48,11 +65,18 @@ def discover_join_keys(base: DataFrame, targets: dict[str, DataFrame], base_colu
     # One row per candidate pair: a list built from schemas, bounded by the column counts.
     pairs = spark.createDataFrame(combos, "base_column string, target_table string, target_column string, "
                                           "width int, base_present boolean")
-    base_counts = value_counts(base, "", present).select(
-        F.col("column_name").alias("base_column"), "value", F.col("n").alias("m"))
-    target_counts = reduce(DataFrame.unionByName, [
-        value_counts(df, t, [c for c in df.columns if c not in ignored]) for t, df in targets.items()])
-    overlaps = (base_counts.join(target_counts, "value")
+    base_counts = stored(value_counts(hashed_values(base, present)).withColumnsRenamed({"column_name": "base_column", "n": "m"}), "header-keys")
+    # Most target values are in no header column: they are dropped before anything is shuffled.
+    known = broadcast_small(key_filter(base_counts))
+
+    def counted(df: DataFrame, table: str) -> DataFrame:
+        values = hashed_values(df, [c for c in df.columns if c not in ignored])
+        values = values.join(known, F.pmod("g", F.lit(FILTER_WORDS)) == F.col("word")).where(
+            F.getbit("bits", F.pmod("h", F.lit(64)).cast("int")) == 1)
+        return value_counts(values).withColumn("table_name", F.lit(table))
+
+    target_counts = reduce(DataFrame.unionByName, [counted(df, t) for t, df in targets.items()])
+    overlaps = (base_counts.join(target_counts, ["h", "g"])
                 .groupBy("base_column", F.col("table_name").alias("target_table"),
                          F.col("column_name").alias("target_column"))
                 .agg(F.count(F.lit(1)).alias("shared_values"), F.sum(F.least("m", "n")).alias("paired_rows")))
@@ -99,11 +123,9 @@ def approx_join_key_overlap(base: DataFrame, targets: dict[str, DataFrame], base
     present = [c for c in base_columns if c in base.columns]
 
     def hashed(df: DataFrame, columns) -> DataFrame:
-        stack = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in columns)
-        return (df.selectExpr(f"stack({len(columns)}, {stack}) AS (column_name, value)")
-                .where(F.col("value").isNotNull()).select("column_name", F.xxhash64("value").alias("h")))
+        return hashed_values(df, columns).select("column_name", "h").distinct()
 
-    keys = hashed(base, present).distinct().withColumnRenamed("column_name", "base_column")
+    keys = hashed(base, present).withColumnRenamed("column_name", "base_column")
     values = reduce(DataFrame.unionByName, [
         hashed(df, [c for c in df.columns if c not in ignored]).select(
             F.lit(t).alias("target_table"), F.col("column_name").alias("target_column"), "h") for t, df in targets.items()])

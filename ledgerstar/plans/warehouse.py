@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerstar.operators.dimensions import POSITION_RANGE, UNKNOWN_ID
 from ledgerstar.operators.joins import resolve_key
 from ledgerstar.operators.keys import assign_ids
-from ledgerstar.operators.merge import append_table, enforce_natural_key, natural_key_counts, read_current, upsert_table
+from ledgerstar.operators.merge import append_table, enforce_natural_key, natural_key_counts, read_current, upsert_partitions, upsert_table
 from ledgerstar.operators.predicates import conform
 from ledgerstar.plans import purchases as P
 from ledgerstar.plans import sql_text as _sql
@@ -245,6 +245,8 @@ def load_target(spark: SparkSession, zones: Zones, star: str, table: str, key, o
         batch = keep_stored_ids(batch, stored, key[0], f"{table}_id")
     if mode == "append":
         append_table(spark, target, batch, list(key))
+    elif table == "fact":
+        upsert_partitions(spark, target, batch, *key)
     else:
         upsert_table(spark, target, batch, list(key))
     return (star, table, counts.rows_read, counts.rows_dropped, counts.rows_kept)

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
+from pyspark.sql import functions as F
+
+from ledgerstar.operators import merge
 from ledgerstar.operators.dimensions import build_dimension
 from ledgerstar.operators.graph import connected_components, resolve_successors
 from ledgerstar.operators.joins import pair_by_occurrence, resolve_key
-from ledgerstar.operators.keys import assign_ids, keep_first, keep_latest
+from ledgerstar.operators.keys import assign_ids, keep_first, keep_latest, occurrence_index
 from ledgerstar.operators.merge import append_absent, enforce_natural_key, natural_key_counts, upsert
 from ledgerstar.operators.predicates import drop_empty_rows, drop_null_or_zero_rows, filter_category, require_any
 from ledgerstar.plans.catalog import join_paths, shared_column_edges
 from ledgerstar.plans.profiling import column_completeness, duplicate_profile, percent_half_even, size_classes
+from ledgerstar.session import run_workspace
 
 
 def test_keep_first_and_latest(spark):
@@ -164,3 +169,47 @@ def test_catalog_from_tables(spark):
     b = spark.createDataFrame([(1,)], "ct_num int")
     got = [tuple(r) for r in catalog_from_tables(spark, {"A": a, "B": b}).collect()]
     assert got == [("A", 1, "ar_ref"), ("A", 2, "name"), ("B", 1, "ct_num")]
+
+
+def test_occurrence_index_splits_a_hot_key(spark):
+    # One key holds most rows; without broadcasts, its rows still go to many tasks.
+    rows = [("hot" if i % 10 else None if i % 20 else "b", i * 3) for i in range(6000)]
+    df = spark.createDataFrame(rows, "k string, pos long").repartition(6)
+    before = {c: spark.conf.get(c) for c in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = occurrence_index(df, "k", "pos", range_width=500.0).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    for key in ("hot", "b", None):
+        places = [r["occurrence"] for r in sorted((r for r in got if r["k"] == key), key=lambda r: r["pos"])]
+        assert places == list(range(len(places))) and places
+    tasks = Counter(r["task"] for r in got if r["k"] == "hot")
+    assert max(tasks.values()) < tasks.total() / 2
+
+
+def test_upsert_leaves_untouched_partitions_alone(spark, monkeypatch):
+    root = run_workspace(spark, "test-partitions")
+
+    def rows() -> list:
+        return sorted(map(tuple, merge.read_current(spark, root).collect()), key=lambda r: r[0])
+
+    assert merge.read_current(spark, root) is None
+    merge.upsert_partitions(spark, root, spark.range(0, 1000).selectExpr("id", "id * 2 AS v"), "id", width=100)
+    old = set(merge.read_current(spark, root).inputFiles())
+    batch = spark.createDataFrame([(5, None), (250, 1), (1001, 7)], "id long, v long")
+    want = sorted([(i, {5: None, 250: 1}.get(i, i * 2)) for i in range(1000)] + [(1001, 7)], key=lambda r: r[0])
+
+    # A stop before the new partitions are in place loses nothing.
+    overwrite, calls = merge._overwrite, []
+    monkeypatch.setattr(merge, "_overwrite", lambda *a: calls.append(a) if calls else (calls.append(a), overwrite(*a)))
+    merge.upsert_partitions(spark, root, batch, "id", width=100)
+    assert rows() == want
+    monkeypatch.setattr(merge, "_overwrite", overwrite)
+    for _ in range(2):
+        merge.upsert_partitions(spark, root, batch, "id", width=100)
+        assert rows() == want
+    kept = {f for f in old if "key_range=0/" not in f and "key_range=2/" not in f}
+    assert kept and kept <= set(merge.read_current(spark, root).inputFiles())
