@@ -20,6 +20,8 @@ from ledgerstar.session import run_workspace
 
 #: Every archived record ends with this sign: the top byte of its length in the gzip trailer.
 END = "\0"
+#: Bytes of an archive given to the decompressor at a time.
+_PIECE = 1 << 12
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -59,7 +61,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the
     smallest id keeps it; the others become revisits of that one.  A null page
-    has an empty payload.  Rows without an id are left out.
+    has an empty payload.  Rows without an id are left out.  Ids must be unique:
+    pages that share one become a single capture when read back.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     content = pages.where("page_id is not null").select("page_id", "url", payload.alias("payload"))
@@ -77,12 +80,15 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
 
 
 def _members(data: memoryview) -> Iterator[bytes]:
-    """The records of an archive, one gzip member each."""
-    while len(data):
-        reader = zlib.decompressobj(wbits=31)
-        record = reader.decompress(data)
-        data = data[len(data) - len(reader.unused_data):] if reader.unused_data else data[:0]
-        if record:
+    """The records of an archive, one gzip member each, read in small pieces so that the work grows with the size."""
+    at = 0
+    while at < len(data):
+        reader, parts = zlib.decompressobj(wbits=31), []
+        while not reader.eof and at < len(data):
+            piece = data[at:at + _PIECE]
+            parts.append(reader.decompress(piece))
+            at += len(piece) - len(reader.unused_data)
+        if record := b"".join(parts):
             yield record
 
 
