@@ -8,7 +8,6 @@ The ranking of the ids lies beside the files.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import struct
 from collections.abc import Iterator
@@ -22,9 +21,12 @@ from pyspark.sql import functions as F
 from ledgerstar.llm.files import read_files, write_blocks
 from ledgerstar.llm.groups import written
 from ledgerstar.llm.tables import binaries, int64s, read_table, shuffle_width, texts
-from ledgerstar.llm.words import find_words, held_words, slices
+from ledgerstar.llm.words import Lists, WordTable, find_words, slices
 from ledgerstar.session import run_workspace
 
+#: Bytes of text worked on at a time, and words a task remembers before it starts afresh.
+SLICE_BYTES = 2 << 20
+MOST_WORDS = 500_000
 #: Tokens per block, and the sign that ends one.
 BLOCK_TOKENS = 1 << 20
 END = "\n"
@@ -60,7 +62,8 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int | None) -> DataFrame:
     """``doc_id`` and ``ids``: the token ids of each text as packed little-endian 32-bit numbers.
 
     ``tokenizer`` is the JSON of a tokenizer for which white space only
-    separates words, so that each distinct word is encoded once per task.
+    separates words, so that each distinct word is encoded once per task.  Null
+    and empty texts have ``end_id`` alone, or no ids without it.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -68,10 +71,11 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int | None) -> DataFrame:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        coder, name = Tokenizer.from_str(shared.value), hashlib.sha256(shared.value.encode()).hexdigest()
+        coder, table, known = Tokenizer.from_str(shared.value), WordTable(MOST_WORDS), Lists()
         for batch in batches:
-            for part in slices(batch, "text", 16 << 20):
-                table, known = held_words(name)
+            for part in slices(batch, "text", SLICE_BYTES):
+                if table.full:
+                    table, known = WordTable(MOST_WORDS), Lists()
                 found = find_words(part.column("text"))
                 numbers = table.number(found, found.hashes())
                 ids = [e.ids for e in coder.encode_batch_fast([w.decode() for w in table.fresh], add_special_tokens=False)]
@@ -98,7 +102,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def write_ids(encoded: DataFrame, path: str) -> None:
-    """Write ``doc_id`` and packed ``ids`` to files under ``path``, in ascending order of ``doc_id``."""
+    """Write ``doc_id`` and packed ``ids`` to files under ``path``, in ascending order of ``doc_id``.
+
+    Rows without an id are left out.  Documents that share an id are all
+    written, one after the other in no fixed order.
+    """
     spark = encoded.sparkSession
     counts = encoded.select("ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     # One row per id of the vocabulary: small whatever the corpus.
@@ -156,7 +164,7 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     found = files.mapInArrow(work, "path string, doc_id long, start long, ids binary")
     # Files are named in document order; each starts where those before it end.
     sizes = files.mapInArrow(_file_sizes, "path string, total long")
-    offsets = sizes.select("path", (F.sum("total").over(Window.orderBy("path")) - F.col("total")).alias("before"))
+    offsets = sizes.select("path", (F.sum("total").over(Window.orderBy(F.regexp_extract("path", r"part-(\d+)", 1).cast("long"))) - F.col("total")).alias("before"))
     return found.join(offsets, "path").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")
 
 

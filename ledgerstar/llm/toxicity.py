@@ -27,6 +27,9 @@ GRAMS = (3, 4, 5)
 TRAINING_TEXTS = 4_000
 #: Texts count as toxic from this score.  Higher values lose more in recall than they gain in precision.
 TOXIC_FROM = 0.3
+#: Bytes of text scored at a time, and words whose scores a task remembers before it starts afresh.
+SLICE_BYTES = 1 << 20
+MOST_WORDS = 300_000
 #: Letters, digits and all bytes beyond ASCII make words; other signs part them.
 _BREAKS = np.array([not (chr(b).isalnum() or b >= 0x80) for b in range(256)])
 
@@ -130,20 +133,27 @@ def train(texts_: list[bytes], toxic: np.ndarray, share: float, epochs: int = 10
     return Classifier((vectors @ softmax).astype(np.float32), float(bias + shift))
 
 
+def _constant(share: float) -> Classifier:
+    """A model that gives every text the same score."""
+    return Classifier(np.zeros(BUCKETS, np.float32), float(np.log(max(share, 1e-3) / max(1 - share, 1e-3))))
+
+
 def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> Classifier:
     """Train on at most ``most`` labelled texts, chosen by a hash of their id, half toxic if there are so many.
 
-    Without labels of both classes every text gets the share of toxic labels as its score.
+    Without labels of both classes, or without labelled texts, every text gets the share of toxic labels as its score.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").distinct()
     totals = dict(known.groupBy("toxic").count().collect())
     share = totals.get(1, 0) / max(sum(totals.values()), 1)
     if len(totals) < 2:
-        return Classifier(np.zeros(BUCKETS, np.float32), float(np.log(max(share, 1e-3) / max(1 - share, 1e-3))))
+        return _constant(share)
     some = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most // 2) for c in (0, 1)]
     # At most ``most`` ids: small beside any corpus.
     chosen = F.broadcast(some[0].union(some[1]))
     rows = sorted(texts(docs).join(chosen, "doc_id").collect())
+    if not rows:
+        return _constant(share)
     return train([bytes(r["text"] or b"") for r in rows], np.array([r["toxic"] for r in rows]), share)
 
 
@@ -151,11 +161,11 @@ class _Scorer:
     """Scores batches of texts, remembering what each word adds."""
 
     def __init__(self, model: Classifier):
-        self.model, self.table, self.values = model, WordTable(), np.zeros(0)
+        self.model, self.table, self.values = model, WordTable(MOST_WORDS), np.zeros(0)
 
     def __call__(self, column: pa.Array) -> np.ndarray:
         if self.table.full:
-            self.table, self.values = WordTable(), np.zeros(0)
+            self.table, self.values = WordTable(MOST_WORDS), np.zeros(0)
         found = find_words(column, lower=True, space=_BREAKS)
         word = self.table.number(found, found.hashes())
         self.values = np.concatenate([self.values, self.model.words(self.table.fresh)])
@@ -172,7 +182,7 @@ def score(docs: DataFrame, model: Classifier) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(shared.value)
         for batch in batches:
-            for part in slices(batch, "text", 16 << 20):
+            for part in slices(batch, "text", SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scorer(part.column("text")))], ["doc_id", "score"])
 
     return texts(docs).mapInArrow(work, "doc_id long, score double")
@@ -185,7 +195,7 @@ def keep_clean(docs: DataFrame, model: Classifier, threshold: float = TOXIC_FROM
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(shared.value)
         for batch in batches:
-            for part in slices(batch, "text", 16 << 20):
+            for part in slices(batch, "text", SLICE_BYTES):
                 yield part.filter(pa.array(scorer(part.column("text")) < threshold))
 
     return docs.mapInArrow(work, docs.schema)

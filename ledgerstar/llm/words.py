@@ -208,16 +208,3 @@ class Lists:
         place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - self.first[which], size)
         return self.flat[place], size
 
-
-_HELD: dict[str, tuple[WordTable, Lists]] = {}
-
-
-def held_words(name: str) -> tuple[WordTable, Lists]:
-    """The words and their lists that this worker process already knows for ``name``; anew once the table is full.
-
-    A worker runs many tasks, and most words of the next are known from the last.
-    """
-    if name not in _HELD or _HELD[name][0].full:
-        _HELD.clear()
-        _HELD[name] = WordTable(), Lists()
-    return _HELD[name]
