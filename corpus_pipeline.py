@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.llm.byte_bpe import decode, encode, load_ranks
 from ledgerstar.llm.decontamination import find_benchmark_items
+from ledgerstar.llm.groups import written
 from ledgerstar.llm.jaccard_join import similar_groups
 from ledgerstar.llm.substring_dedup import remove_repeated_passages
 from ledgerstar.llm.tables import read_table
@@ -48,9 +49,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with whether decoding them gives the text again."""
+    """Token ids of every document, with whether decoding them gives the text again.
+
+    The ids are written before they are decoded, so that no task holds both vocabularies at once.
+    """
     ranks = load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    coded = decode(encode(docs, ranks, carry_digest=True), ranks)
+    coded = decode(written(encode(docs, ranks, carry_digest=True), "ids"), ranks)
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
                         (F.crc32("decoded") == F.col("text_crc32")).alias("decodes"))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,10 @@ from ledgerstar.llm.words import Lists, Words, WordTable, find_words, slices
 #: How texts are cut into pre-tokens: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words remembered by a task before it starts afresh, and characters cut at a time.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
+#: Bytes of text whose new words are worked out together, and that are cut into words together.
+LEARN_BYTES = 8 << 20
+CUT_BYTES = 1 << 20
 _PIECE = 1 << 20
 
 
@@ -214,7 +218,7 @@ class _Encoder:
     def encode(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Token ids of the texts, part by part: the rows, all their ids, and where each text's begin."""
         cut, strange = [], []
-        for part in slices(batch, "text", 16 << 20):
+        for part in slices(batch, "text", CUT_BYTES):
             numbers, irregular = self.number(part)
             whole = {i: np.fromiter(map(self.parts.__getitem__, self._irregular(part.column("text")[i].as_py().decode())), np.int64)
                      for i in irregular}
@@ -270,7 +274,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = BytePairs(shared.value)
         coder = _Encoder(pairs, pattern)
-        for batch in batches:
+        for batch in chain.from_iterable(slices(b, "text", LEARN_BYTES) for b in batches):
             if coder.words.full:
                 coder = _Encoder(pairs, pattern)
             for part, ids, ends in coder.encode(batch):
@@ -290,7 +294,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = {rank: text for text, rank in shared.value.items()}.__getitem__
-        for batch in batches:
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
             ids = batch.column("ids")
             done = pa.array([b"".join(map(token, i.values.to_pylist())) if i.is_valid else None for i in ids], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, done], [*batch.schema.names, "decoded"])
