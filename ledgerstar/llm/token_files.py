@@ -165,7 +165,8 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     # Files are named in document order; each starts where those before it end.
     sizes = files.mapInArrow(_file_sizes, "path string, total long")
     offsets = sizes.select("path", (F.sum("total").over(Window.orderBy(F.regexp_extract("path", r"part-(\d+)", 1).cast("long"))) - F.col("total")).alias("before"))
-    return found.join(offsets, "path").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")
+    # One row per file, so that the ids themselves need no shuffle.
+    return found.join(F.broadcast(offsets), "path").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")
 
 
 def _file_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
