@@ -45,14 +45,27 @@ def item_sketches(items: DataFrame, size: int, percent: int) -> DataFrame:
     return sized.select("item_id", (length - missing).alias("needed"), F.explode(F.slice("hashes", F.lit(1), length)).alias("hash"))
 
 
+def find_short_items(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    """Pairs of a document and an item of fewer than ``size`` words that stands in it unbroken; both tables hold ``words``."""
+    short = items.where(F.size("words").between(1, size - 1)).select(
+        "item_id", F.size("words").alias("item_words"), F.array_join("words", " ").alias("sequence"))
+    # At most size - 1 numbers: documents are only cut into runs of the lengths that items have.
+    lengths = sorted(r[0] for r in short.select("item_words").distinct().collect())
+    held = [F.transform(_shingles("words", n), lambda s: F.array_join(s, " ")) for n in lengths] or [F.array().cast("array<string>")]
+    runs = docs.select("doc_id", F.explode(F.array_distinct(F.concat(*held))).alias("sequence"))
+    return runs.join(short, "sequence").select("doc_id", "item_id", "item_words", F.lit(1).alias("n_shingles"), F.lit(1).alias("n_found"))
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """Pairs of a document and a benchmark item of whose word shingles it holds ``percent`` or more.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``; further columns are ignored.  Returns ``doc_id``, ``item_id``,
-    ``n_shingles`` of the item, ``n_found`` and ``containment``.  Null texts
-    hold nothing.  Items with fewer than ``size`` words are too short to tell a
-    leak from chance and are never reported; repeated items are reported each.
+    ``n_shingles`` of the item, ``n_found``, ``containment`` and ``item_words``.
+    An item with fewer than ``size`` words counts as one shingle and is found
+    where it stands unbroken; ``item_words`` lets the caller judge whether that
+    may be chance.  Null texts and texts without words hold nothing and are
+    never found.  Items of equal text are reported each.
     """
     items = written(benchmark.where("item_id is not null").select("item_id", _words("text").alias("words")).distinct(), "items")
     sketches = written(item_sketches(items, size, percent), "sketches")
@@ -63,16 +76,17 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, size: int = 5, p
     candidates = written(probes.join(sketches, "hash").groupBy("doc_id", "item_id", "needed")
                          .agg(F.count_distinct("hash").alias("hits")).where("hits >= needed")
                          .select("doc_id", "item_id"), "leaks")
-    exact = items.select("item_id", F.array_distinct(_shingles("words", size)).alias("item"))
-    wanted = candidates.join(exact, "item_id").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "item")).alias("items"))
+    exact = items.select("item_id", F.size("words").alias("item_words"), F.array_distinct(_shingles("words", size)).alias("item"))
+    wanted = candidates.join(exact, "item_id").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "item_words", "item")).alias("items"))
     held = (docs.select("doc_id", "text").join(wanted, "doc_id")
             .select("doc_id", _words("text").alias("words"), "items")
             .select("doc_id", _shingles("words", size).alias("held"), "items"))
     pairs = held.select("doc_id", F.explode(F.transform("items", lambda i: F.struct(
-        i["item_id"].alias("item_id"), F.size(i["item"]).alias("n_shingles"),
+        i["item_id"].alias("item_id"), i["item_words"].alias("item_words"), F.size(i["item"]).alias("n_shingles"),
         F.size(F.array_intersect(i["item"], "held")).alias("n_found")))).alias("p")).select("doc_id", "p.*")
-    return pairs.where(100 * F.col("n_found") >= percent * F.col("n_shingles")).select(
-        "doc_id", "item_id", "n_shingles", "n_found", (F.col("n_found") / F.col("n_shingles")).alias("containment"))
+    found = pairs.where(100 * F.col("n_found") >= percent * F.col("n_shingles")).unionByName(find_short_items(content, items, size))
+    return found.select("doc_id", "item_id", "n_shingles", "n_found", (F.col("n_found") / F.col("n_shingles")).alias("containment"),
+                        "item_words")
 
 
 def benchmark_leaks_job(spark: SparkSession, folder: str) -> DataFrame:

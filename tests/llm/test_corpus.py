@@ -222,6 +222,18 @@ def test_benchmark_items(spark, docs, by_id, nothing):
     assert decontamination.find_benchmark_items(docs, bench.limit(0)).count() == 0
 
 
+def test_short_benchmark_items(spark, nothing):
+    rows = [(1, "River Stone walks home"), (2, "stone river"), (3, None), (4, "a river\tstone, a river stone"), (5, "river"), (6, "")]
+    items = [(1, "river  stone"), (2, "RIVER"), (3, "home river"), (4, ""), (5, None), (6, "river stone walks home"), (7, "river stone")]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    got = decontamination.find_benchmark_items(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    words = {i: f" {' '.join((t or '').lower().split())} " for i, t in rows}
+    want = {(d, i, len(t.split())) for d, held in words.items() for i, t in items if t and f" {' '.join(t.lower().split())} " in held}
+    assert sorted((r["doc_id"], r["item_id"], r["item_words"]) for r in got) == sorted(want)
+    assert all(r["containment"] == 1 for r in got)
+    assert decontamination.find_benchmark_items(nothing, bench).count() == 0
+
+
 def test_corpus_drops_what_counts_as_toxic(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "river stone")], "doc_id long, text string")
     monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: None)
