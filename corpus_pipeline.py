@@ -43,8 +43,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    """Drop documents that hold a benchmark item; items of fewer than five words may stand anywhere by chance and drop none."""
+    leaks = find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark")).where("item_words >= 5").select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
