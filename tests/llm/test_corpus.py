@@ -217,6 +217,8 @@ def test_benchmark_items(spark, docs, by_id, nothing):
     bench = spark.createDataFrame(items, "item_id long, text string")
     sets = {i: shingles(t) for i, t in items if t and len(t.split()) >= 5}
     want = {(d, i) for d, t in by_id.items() if len(t.split()) >= 5 for i, s in sets.items() if 100 * len(s & shingles(t)) >= 75 * len(s)}
+    short = {i: f" {' '.join(t.lower().split())} " for i, t in items if t and 0 < len(t.split()) < 5}
+    want |= {(d, i) for d, t in by_id.items() for i, s in short.items() if s in f" {' '.join(t.lower().split())} "}
     assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_benchmark_items(docs, bench).collect()} == want
     assert decontamination.find_benchmark_items(nothing, bench).count() == 0
     assert decontamination.find_benchmark_items(docs, bench.limit(0)).count() == 0
