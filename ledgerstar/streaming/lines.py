@@ -5,39 +5,30 @@ job keeps its progress in its own checkpoint folder, so a restart continues
 after the last committed micro-batch.
 
 * ``stage_lines_stream``  per-row staging into an exactly-once Parquet sink.
-* ``line_upsert_stream``  each line's latest version (extracted_at, then
-  row_pos) is kept in the state store; a newer version is appended to a change
-  log.  The current-state table is the latest row per line of that log.
-* ``daily_net_sales_stream``  the same per-line state emits +/- deltas for
-  delivery days when a line's latest version appears or moves; day totals
-  are sums of deltas, so corrections move amounts and late rows still count.
-* ``extract_monitor_stream``  each line's versions kept in state classify
-  every row as new line, exact copy or correction; rows arriving out of order
-  re-classify earlier ones through deltas as well.
-
-Per-line logic runs in ``applyInPandasWithState`` grouped by ``dl_no``: Spark
-shuffles rows by line number and keeps each line's few versions in the
-fault-tolerant state store.  Sinks write one folder per batch id with
-overwrite, so a batch replayed after a failure replaces its own output.
+* ``line_upsert_stream``  logs the latest version of every line in a batch
+  (extracted_at, then row_pos); ``current_lines`` takes the latest of the log.
+* ``daily_net_sales_stream``  the same with day and amount only, so that
+  corrections move amounts and late rows still count.
+* ``extract_monitor_stream``  logs how often a batch has each version of a
+  line; from these counts follow new lines, copies and corrections per run,
+  in whatever order the rows arrive.
+
+Batches are reduced by plain aggregations before they are logged, and no state
+is kept between them.  Each batch writes one folder per batch id with overwrite,
+so a batch replayed after a failure replaces its own output.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import sys
-from collections.abc import Iterator
-from decimal import Decimal
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgerstar.functions.parsing import parse_timestamp, wall_clock_micros
+from ledgerstar.functions.parsing import parse_timestamp
 from ledgerstar.operators.keys import keep_latest
 from ledgerstar.plans.staging import STAGED_LINE_COLUMNS, stage_doc_lines
-from ledgerstar.session import join_path, path_exists, read_marker, write_marker
+from ledgerstar.session import join_path, path_exists
 
 RAW_LINE_SCHEMA = (
     "dl_no bigint, do_piece string, do_ref string, do_date string, ct_num string, ar_ref string, "
@@ -53,19 +44,13 @@ UPSERT_SCHEMA = ("dl_no bigint, do_piece string, ct_num string, ar_ref string, d
                  "row_pos bigint")
 LATE_AFTER_DAYS = 30
 
-# The per-line state functions below run in Python workers; shipping them by
-# value means workers need only pandas, not this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+DAY_SCHEMA = "dl_no bigint, delivery_day date, amount decimal(20,6), extracted_at timestamp_ntz, row_pos bigint"
+VERSION_SCHEMA = "dl_no bigint, extracted_at timestamp_ntz, rows bigint, late_rows bigint"
 
 
-def _ext_micros():
-    """Microseconds since the epoch on the wall clock: a time-zone-free version order."""
-    return wall_clock_micros("extracted_at")
-
-
-def line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw lines as a stream of the Parquet files landing in ``landing``."""
-    return (spark.readStream.schema(RAW_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+def line_stream(spark: SparkSession, landing: str, bytes_per_batch: int = 1 << 40) -> DataFrame:
+    """Raw lines as a stream of the Parquet files landing in ``landing``, about ``bytes_per_batch`` of files at a time."""
+    return (spark.readStream.schema(RAW_LINE_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch)
             .parquet(landing))
 
 
@@ -76,19 +61,22 @@ def run_until_caught_up(query) -> None:
         raise query.exception()
 
 
-def _log_sink(df: DataFrame, log: str, checkpoint: str):
+def _log_batches(stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], log: str, checkpoint: str):
+    """Write what ``reduce`` makes of every micro-batch to a folder of its own."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(join_path(log, f"batch={batch_id}"))
+        reduce(batch).write.mode("overwrite").parquet(join_path(log, f"batch={batch_id}"))
 
-    return (df.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-def read_log(spark: SparkSession, log: str, schema: str) -> DataFrame:
-    """All committed batches of a change log (an empty table before the first batch)."""
-    if not path_exists(spark, log):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(f"{schema}, batch bigint").parquet(log)
+def _read_log(spark: SparkSession, log: str, schema: str) -> DataFrame:
+    """All logged batches (an empty table before the first one)."""
+    return spark.read.schema(schema).parquet(log) if path_exists(spark, log) else spark.createDataFrame([], schema)
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    return keep_latest(rows, "dl_no", ["extracted_at", "row_pos"])
 
 
 # --- staging -------------------------------------------------------------------------------
@@ -108,206 +96,52 @@ def staged_lines_table(spark: SparkSession, target: str) -> DataFrame:
 # --- latest version per line ----------------------------------------------------------------
 
 
-def _latest_fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = tuple(state.get) if state.exists else None
-    winner = None
-    for pdf in pdfs:
-        for row in pdf.itertuples(index=False):
-            version = (int(row.vext), int(row.row_pos))
-            if best is None or version > best:
-                best, winner = version, row
-    if winner is not None:
-        state.update(best)
-        out = pd.DataFrame([winner._asdict()])
-        yield out[list(UPSERT_COLUMNS)]
-
-
 def line_upsert_stream(stream: DataFrame, changes: str, checkpoint: str):
-    """Append each line's newer latest version to the ``changes`` log."""
-    staged = stage_doc_lines(stream).select(*UPSERT_COLUMNS).withColumn("vext", _ext_micros())
-    winners = staged.groupBy("dl_no").applyInPandasWithState(
-        _latest_fn, UPSERT_SCHEMA, "ext long, pos long", "append", GroupStateTimeout.NoTimeout)
-    return _log_sink(winners, changes, checkpoint)
+    """Log the latest version of every line in each micro-batch."""
+    return _log_batches(stage_doc_lines(stream).select(*UPSERT_COLUMNS), _latest, changes, checkpoint)
 
 
 def current_lines(spark: SparkSession, changes: str) -> DataFrame:
-    """The current-state line table: latest logged version per line (compacted snapshot plus newer batches)."""
-    return log_view(spark, changes, "upsert").select(*UPSERT_COLUMNS)
+    """The current-state line table: latest logged version per line."""
+    return _latest(_read_log(spark, changes, UPSERT_SCHEMA)).select(*UPSERT_COLUMNS)
 
 
 # --- net amounts per delivery day ------------------------------------------------------------
 
-DAY_DELTA_SCHEMA = "delivery_day date, lines bigint, amount decimal(38,6), amounts bigint"
-
-
-def _day_delta_fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # State: version (ext, pos), its delivery day (ISO text or '') and amount (text or '').
-    if state.exists:
-        ext, pos, day, amount = state.get
-        best = (ext, pos)
-    else:
-        best, day, amount = None, "", ""
-    old_day, old_amount = day, amount
-    for pdf in pdfs:
-        for row in pdf.itertuples(index=False):
-            version = (int(row.vext), int(row.row_pos))
-            if best is None or version > best:
-                best = version
-                day = row.vday.isoformat() if isinstance(row.vday, dt.date) else ""
-                amount = "" if row.dl_montantht is None or pd.isna(row.dl_montantht) else str(row.dl_montantht)
-    if state.exists and (best[0], best[1]) == (state.get[0], state.get[1]):
-        return
-    rows = []
-    if state.exists and old_day:
-        rows.append((dt.date.fromisoformat(old_day), -1, -Decimal(old_amount) if old_amount else Decimal(0),
-                     -1 if old_amount else 0))
-    if day:
-        rows.append((dt.date.fromisoformat(day), 1, Decimal(amount) if amount else Decimal(0), 1 if amount else 0))
-    state.update((best[0], best[1], day, amount))
-    if rows:
-        yield pd.DataFrame(rows, columns=["delivery_day", "lines", "amount", "amounts"])
-
-
-def daily_net_sales_stream(stream: DataFrame, deltas: str, checkpoint: str):
-    """Append +/- day deltas whenever a line's latest version appears or changes."""
-    staged = (stage_doc_lines(stream).select("dl_no", "row_pos", "dl_montantht", "extracted_at", "dl_datebl")
-              .withColumn("vext", _ext_micros()).withColumn("vday", F.to_date("dl_datebl"))
-              .drop("extracted_at", "dl_datebl"))
-    out = staged.groupBy("dl_no").applyInPandasWithState(
-        _day_delta_fn, DAY_DELTA_SCHEMA, "ext long, pos long, day string, amount string", "append",
-        GroupStateTimeout.NoTimeout)
-    return _log_sink(out, deltas, checkpoint)
-
-
-def daily_net_sales(spark: SparkSession, deltas: str) -> DataFrame:
-    """Day totals: summed deltas; a day whose lines all moved away disappears."""
-    totals = log_view(spark, deltas, "daily")
-    return totals.where(F.col("lines") > 0).select(
-        "delivery_day", F.col("lines").cast("bigint"),
-        F.when(F.col("amounts") > 0, F.col("amount")).cast("decimal(38,6)").alias("net_amount"))
 
+def daily_net_sales_stream(stream: DataFrame, days: str, checkpoint: str):
+    """Log day and amount of the latest version of every line in each micro-batch."""
+    lines = stage_doc_lines(stream).select("dl_no", F.to_date("dl_datebl").alias("delivery_day"), F.col("dl_montantht").alias("amount"),
+                                           "extracted_at", "row_pos")
+    return _log_batches(lines, _latest, days, checkpoint)
 
-# --- extract-run monitor ----------------------------------------------------------------------
 
-MONITOR_SCHEMA = "run_day date, rows bigint, new_lines bigint, copies bigint, corrections bigint, late_rows bigint"
-_KINDS = ("new_lines", "copies", "corrections")
-
-
-def _classify(versions: list[tuple[int, int]]) -> dict[tuple[int, int], str]:
-    seen_ext: set[int] = set()
-    kinds = {}
-    for i, (ext, pos) in enumerate(sorted(versions)):
-        kinds[(ext, pos)] = "new_lines" if i == 0 else ("copies" if ext in seen_ext else "corrections")
-        seen_ext.add(ext)
-    return kinds
-
-
-def _monitor_fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # State: the line's versions as "ext,pos,run_day" entries joined by ';'.
-    old = {}
-    if state.exists and state.get[0]:
-        for item in state.get[0].split(";"):
-            ext, pos, day = item.split(",")
-            old[(int(ext), int(pos))] = day
-    before = _classify(list(old))
-    fresh = {}
-    late = {}
-    for pdf in pdfs:
-        for row in pdf.itertuples(index=False):
-            v = (int(row.vext), int(row.row_pos))
-            fresh[v] = row.vrun.isoformat()
-            late[v] = bool(row.vlate)
-    allv = {**old, **fresh}
-    after = _classify(list(allv))
-    counts: dict[str, dict[str, int]] = {}
-
-    def bump(day: str, col: str, n: int) -> None:
-        counts.setdefault(day, {c: 0 for c in ("rows", *_KINDS, "late_rows")})[col] += n
-
-    for v, day in old.items():
-        if before[v] != after[v]:
-            bump(day, before[v], -1)
-            bump(day, after[v], 1)
-    for v, day in fresh.items():
-        if v in old:
-            continue
-        bump(day, "rows", 1)
-        bump(day, after[v], 1)
-        if late[v]:
-            bump(day, "late_rows", 1)
-    state.update((";".join(f"{e},{p},{d}" for (e, p), d in sorted(allv.items())),))
-    if counts:
-        yield pd.DataFrame([(dt.date.fromisoformat(d), c["rows"], c["new_lines"], c["copies"], c["corrections"],
-                             c["late_rows"]) for d, c in counts.items()],
-                           columns=["run_day", "rows", *_KINDS, "late_rows"])
-
-
-def extract_monitor_stream(stream: DataFrame, deltas: str, checkpoint: str, late_after_days: int = LATE_AFTER_DAYS):
-    """Append per-run count deltas: rows, new lines, copies, corrections and late rows."""
-    doc_date = parse_timestamp("do_date")
-    late = F.coalesce(F.col("extracted_at") > doc_date + F.expr(f"INTERVAL {late_after_days} DAYS"), F.lit(False))
-    rows = stream.select("dl_no", "row_pos", _ext_micros().alias("vext"), F.to_date("extracted_at").alias("vrun"),
-                         late.alias("vlate"))
-    out = rows.groupBy("dl_no").applyInPandasWithState(
-        _monitor_fn, MONITOR_SCHEMA, "versions string", "append", GroupStateTimeout.NoTimeout)
-    return _log_sink(out, deltas, checkpoint)
-
-
-def extract_monitor(spark: SparkSession, deltas: str) -> DataFrame:
-    counts = log_view(spark, deltas, "monitor")
-    return counts.select("run_day", *[F.col(c).cast("bigint").alias(c) for c in
-                                      ("rows", "new_lines", "copies", "corrections", "late_rows")])
-
-
-# --- compaction of the logs --------------------------------------------------------------------
-
-_SNAPSHOT_POINTER = "_snapshot"
-
-
-def _reduce_upsert(rows: DataFrame) -> DataFrame:
-    return keep_latest(rows, "dl_no", ["extracted_at", "row_pos"])
+def daily_net_sales(spark: SparkSession, days: str) -> DataFrame:
+    """Lines and net amount per delivery day, each line counted by its latest version."""
+    lines = _latest(_read_log(spark, days, DAY_SCHEMA)).where(F.col("delivery_day").isNotNull())
+    return lines.groupBy("delivery_day").agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").cast("decimal(38,6)").alias("net_amount"))
 
 
-def _reduce_sums(key: str, cols):
-    def reduce(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key).agg(*[F.sum(c).alias(c) for c in cols])
-    return reduce
+# --- extract-run monitor ----------------------------------------------------------------------
 
 
-REDUCERS = {
-    "upsert": (UPSERT_SCHEMA, _reduce_upsert),
-    "daily": (DAY_DELTA_SCHEMA, _reduce_sums("delivery_day", ("lines", "amount", "amounts"))),
-    "monitor": (MONITOR_SCHEMA, _reduce_sums("run_day", ("rows", "new_lines", "copies", "corrections",
-                                                         "late_rows"))),
-}
+def extract_monitor_stream(stream: DataFrame, versions: str, checkpoint: str, late_after_days: int = LATE_AFTER_DAYS):
+    """Log how many rows, and late rows, of every line version each micro-batch has."""
+    late = F.col("extracted_at") > parse_timestamp("do_date") + F.expr(f"INTERVAL {late_after_days} DAYS")
+    rows = stream.select("dl_no", "extracted_at", F.coalesce(late, F.lit(False)).cast("bigint").alias("late"))
+    return _log_batches(rows, lambda batch: batch.groupBy("dl_no", "extracted_at").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("late").alias("late_rows")), versions, checkpoint)
 
 
-def log_view(spark: SparkSession, log: str, kind: str) -> DataFrame:
-    """The reduced log: the last compacted snapshot plus only the batches logged after it.
+def extract_monitor(spark: SparkSession, versions: str) -> DataFrame:
+    """Per run: rows, new lines, copies, corrections and late rows.
 
-    The log is partitioned by batch id, so the filter on ``batch`` prunes the
-    folders already folded into the snapshot.
+    Of the rows with one line number and extract time, the first is a new line
+    or a correction, all others are copies.
     """
-    schema, reduce = REDUCERS[kind]
-    pointer = read_marker(spark, join_path(log + "-compacted", _SNAPSHOT_POINTER))
-    rows = read_log(spark, log, schema)
-    if pointer:
-        last = int(pointer)
-        snapshot = spark.read.schema(f"{schema}, batch bigint").parquet(
-            join_path(log + "-compacted", f"upto={last}"))
-        rows = snapshot.unionByName(rows.where(F.col("batch") > F.lit(last)))
-    return reduce(rows.drop("batch")) if kind != "upsert" else reduce(rows).drop("batch")
-
-
-def compact_log(spark: SparkSession, log: str, kind: str) -> int:
-    """Fold every logged batch into a new snapshot; returns the last batch folded in."""
-    if not path_exists(spark, log):
-        return -1
-    schema, _ = REDUCERS[kind]
-    last = read_log(spark, log, schema).agg(F.max("batch").alias("b")).first()["b"]
-    if last is None:
-        return -1
-    folded = log_view(spark, log, kind).withColumn("batch", F.lit(int(last)).cast("bigint"))
-    folded.write.mode("overwrite").parquet(join_path(log + "-compacted", f"upto={last}"))
-    write_marker(spark, join_path(log + "-compacted", _SNAPSHOT_POINTER), str(last))
-    return int(last)
+    found = _read_log(spark, versions, VERSION_SCHEMA).groupBy("dl_no", "extracted_at").agg(
+        F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"))
+    is_new = F.col("extracted_at").eqNullSafe(F.min("extracted_at").over(Window.partitionBy("dl_no"))).cast("bigint")
+    return found.withColumn("is_new", is_new).groupBy(F.to_date("extracted_at").alias("run_day")).agg(
+        F.sum("rows").alias("rows"), F.sum("is_new").alias("new_lines"), F.sum(F.col("rows") - 1).alias("copies"),
+        F.sum(1 - F.col("is_new")).alias("corrections"), F.sum("late_rows").alias("late_rows"))

@@ -29,10 +29,7 @@ def test_streams_survive_a_restart(spark, sf001):
     # First landing: the earlier runs only; the jobs stop when caught up.
     _land(raw.where(F.col("extracted_at") < cut), landing, 3)
     for name, (start, out) in jobs.items():
-        S.run_until_caught_up(start(S.line_stream(spark, landing), out, join_path(root, f"ckpt-{name}")))
-    # Fold what has been logged so far into snapshots; later reads add only newer batches.
-    for kind, name in (("upsert", "upsert"), ("daily", "daily"), ("monitor", "monitor")):
-        assert S.compact_log(spark, jobs[name][1], kind) >= 0
+        S.run_until_caught_up(start(S.line_stream(spark, landing, bytes_per_batch=1), out, join_path(root, f"ckpt-{name}")))
     # Second landing, then a restart from the same checkpoints.
     _land(raw.where(F.col("extracted_at") >= cut), landing, 3)
     for name, (start, out) in jobs.items():
@@ -48,5 +45,12 @@ def test_streams_survive_a_restart(spark, sf001):
     assert spark_rows(S.daily_net_sales(spark, jobs["daily"][1])) == spark_rows(full)
     monitor = {r["run_day"]: r for r in S.extract_monitor(spark, jobs["monitor"][1]).collect()}
     assert sum(r["rows"] for r in monitor.values()) == raw.count()
-    for r in monitor.values():
-        assert r["rows"] == r["new_lines"] + r["copies"] + r["corrections"]
+    counts: dict = {}
+    seen: dict = {}
+    for r in raw.select("dl_no", "extracted_at", "row_pos").orderBy("extracted_at", "row_pos").collect():
+        times = seen.setdefault(r["dl_no"], set())
+        kind = "new_lines" if not times else "copies" if r["extracted_at"] in times else "corrections"
+        times.add(r["extracted_at"])
+        day = counts.setdefault(r["extracted_at"].date(), {"new_lines": 0, "copies": 0, "corrections": 0})
+        day[kind] += 1
+    assert {day: {kind: r[kind] for kind in ("new_lines", "copies", "corrections")} for day, r in monitor.items()} == counts
