@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from ledgerstar.functions import (
     blank_to_null, is_blank, label_to_code, parse_decimal, parse_timestamp, short_table_name, squash_whitespace,
     trim_unicode, whole_number_text,
 )
+from ledgerstar.plans import sales
 from ledgerstar.plans.sales import family_label
-from ledgerstar.plans.staging import stage_doc_lines
+from ledgerstar.plans.staging import STAGED_LINE_COLUMNS, stage_doc_lines, type_lines
 
 
 def one_col(spark, values, expr):
@@ -196,3 +198,15 @@ def test_whole_numbers_and_timestamps_match_rules_on_random_text(spark):
         assert one_col(spark, ts_values, parse_timestamp) == [_timestamp_rule(v) for v in ts_values]
 
     check()
+
+
+def test_staging_of_lines_is_small_enough_to_be_compiled_well(spark, sf001, capsys):
+    type_lines(spark.read.parquet(f"{sf001}/doc_lines.parquet")).select(*STAGED_LINE_COLUMNS).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 5000
+
+
+def test_single_dimension_writes_no_wide_table(spark, sf001, monkeypatch):
+    want = sales.sales_star_from_source(spark, sf001).customer.collect()
+    monkeypatch.setattr(sales, "stored", None)
+    assert sorted(sales.sales_customer_dim_job(spark, sf001).collect(), key=str) == sorted(want, key=str)
