@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -39,6 +40,16 @@ def binaries(parts: Iterable[bytes]) -> pa.Array:
     return pa.array(list(parts), pa.binary())
 
 
+def compressed(raw: bytes | memoryview) -> bytes:
+    """One value by zstd, for large values that are stored or shuffled more than once."""
+    return struct.pack("<Q", len(raw)) + pa.Codec("zstd", compression_level=1).compress(raw, asbytes=True)
+
+
+def decompressed(packed: bytes | memoryview) -> bytes:
+    size, = struct.unpack_from("<Q", packed)
+    return pa.Codec("zstd").decompress(memoryview(packed)[8:], size, asbytes=True) if size else b""
+
+
 class PrintWriter:
     """Deals (fingerprint, document, extra) triples into buckets by fingerprint, as packed arrays.
 

@@ -183,10 +183,11 @@ class WordTable:
         get = self.known.get
         codes = ordered[new].tolist()
         numbers = [get(code, -1) for code in codes]
-        data = words.data
-        for i in [i for i, n in enumerate(numbers) if n < 0]:
+        fresh = [i for i, n in enumerate(numbers) if n < 0]
+        data, places = words.data.tobytes(), first[fresh] if fresh else first[:0]
+        for i, a, b in zip(fresh, words.starts[places].tolist(), words.ends[places].tolist()):
             numbers[i] = self.known[codes[i]] = len(self.known)
-            self.fresh.append(data[words.starts[first[i]]:words.ends[first[i]]].tobytes())
+            self.fresh.append(data[a:b])
         out = np.empty(len(order), np.int32)
         out[order] = np.repeat(np.array(numbers, np.int32), np.diff(np.r_[np.flatnonzero(new), len(order)]))
         return out

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -16,6 +17,7 @@ from ledgerstar.llm import (
     byte_bpe, decontamination, jaccard_join, language_model, licenses, substring_dedup, token_files, toxicity,
     vector_search, web_archive,
 )
+from ledgerstar.llm.words import find_words
 from ledgerstar.session import run_workspace
 
 
@@ -110,6 +112,31 @@ def test_token_files_round_trip(spark, docs, by_id, nothing):
     assert token_files.tokenize(nothing, text, 2).count() == 0
 
 
+def test_single_words_match_the_public_library():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        text = file.read()
+    public, coder, rng = Tokenizer.from_str(text), token_files.WordCoder(text), random.Random(5)
+    # Made-up texts of letters, marks that join them, signs, digits, endings and special strings.
+    parts = ["a", "B", "J", "T", "É", "ß", "×", "\u030c", "\u0301", "\u0338", "12", "½", "'", "'RE", "'s", ",", "<", "$$$", "Σ", "İ", "中",
+             "<|endoftext|>", "<|ENDOFTEXT|>", "\x01", " ", "\n"]
+    odd = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(5000)]
+    found = coder.cut(find_words(pa.array([t.encode() for t in odd], pa.binary())))
+    ids, sizes = coder.encode([found.data[a:b].tobytes() for a, b in zip(found.starts, found.ends)])
+    ends = np.concatenate([[0], np.cumsum(sizes)])[found.bounds]
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [public.encode(t, add_special_tokens=False).ids for t in odd]
+
+
+def test_stored_token_ids_take_less_room_than_two_bytes_each(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        text = file.read()
+    # A made-up text of words in random order.
+    words = random.Random(6).choices(["river", "stone", "12", "lamp,", "green", "walk", "paper.", "cloud"], k=5000)
+    row = token_files.tokenize(spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string"), text, 2).first()
+    assert len(row["ids"]) < 2 * len(words)
+
+
 def bigram_score(tokens: list, words: Counter, pairs: Counter) -> float:
     """Log10 probability of a text by the definition of the model; None is a text's end."""
     mass, sums = sum(words.values()) + 0.1 * (len(words) + 1), []
