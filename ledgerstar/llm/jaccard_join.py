@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.llm.groups import paired_pieces, with_pieces, written
 from ledgerstar.llm.tables import (
-    PRINTS_SCHEMA, PrintWriter, binaries, gather_prints, int64s, key_groups, lists, read_table, shuffle_width, texts,
+    PRINTS_SCHEMA, PrintWriter, binaries, compressed, decompressed, gather_prints, int64s, key_groups, lists, read_table, shuffle_width, texts,
 )
 from ledgerstar.llm.words import find_words, mix, runs, sequence_hashes, slices
 from ledgerstar.operators.graph import connected_components
@@ -287,18 +287,25 @@ def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = new
 
 
-def _compare(percent: int):
-    """Links within each group, as one link from every document to the first of those it is connected with."""
+def _compare(size: int, percent: int, classes):
+    """Links within each group, as one link from every document to the first of those it is connected with.
+
+    The sets are made here: a text takes a fraction of the room that its
+    shingles take, and it is sent once per group.
+    """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in key_groups(batches, ["leader", "first", "second"]):
-            ids = int64s(group, "doc_id")
-            order = np.argsort(ids)
-            sets = [np.frombuffer(x, np.uint64) for x in group.column("tokens").take(order).to_pylist()]
-            ids, count = ids[order], len(sets)
+            count = group.num_rows
             if count < 2:
                 continue
-            sizes = np.array([len(s) for s in sets])
-            tokens, bounds = np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)])
+            ids, packed = int64s(group, "doc_id"), group.column("text").to_pylist()
+            order, sets = np.argsort(ids), []
+            ids = ids[order]
+            for at in range(0, count, 100):
+                some = pa.RecordBatch.from_arrays([binaries(decompressed(packed[i]) for i in order[at:at + 100])], ["text"])
+                sets += [token_sets(part.column("text"), size, classes.value) for part in slices(some, "text")]
+            sizes = np.concatenate([np.diff(ends) for _, ends in sets])
+            tokens, bounds = np.concatenate([found for found, _ in sets]), np.concatenate([[0], np.cumsum(sizes)])
             owner = np.repeat(np.arange(count), sizes)
             length, matches = prefixes(tokens, bounds, percent)
             front = np.arange(len(tokens)) - bounds[:-1][owner] < length[owner]
@@ -333,22 +340,19 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     per_doc = with_pieces(members, F.lit(1), GROUP_SIZE).groupBy("doc_id").agg(
         F.collect_list(F.struct("leader", "pieces")).alias("groups"))
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                tokens, bounds = token_sets(part.column("text"), size, classes.value)
-                packed = binaries(tokens[a:b].tobytes() for a, b in zip(bounds, bounds[1:]))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("groups"), packed],
-                                                 ["doc_id", "groups", "tokens"])
-
-    placed = (in_some_group(texts(docs), members).join(per_doc.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "groups")
-              .mapInArrow(sets, "doc_id long, groups array<struct<leader: long, pieces: int>>, tokens binary")
-              .select("doc_id", "tokens", F.explode("groups").alias("g")).select("doc_id", "tokens", "g.leader", "g.pieces")
-              .select("leader", F.explode(paired_pieces()).alias("pair"), "doc_id", "tokens")
-              .select("leader", "pair.first", "pair.second", "doc_id", "tokens"))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), binaries(compressed(x or b"") for x in part.column("text").to_pylist())], ["doc_id", "text"])
+
+    placed = (in_some_group(texts(docs), members).mapInArrow(pack, "doc_id long, text binary").join(per_doc.hint("shuffle_hash"), "doc_id")
+              .select("doc_id", "text", F.explode("groups").alias("g")).select("doc_id", "text", "g.leader", "g.pieces")
+              .select("leader", F.explode(paired_pieces()).alias("pair"), "doc_id", "text")
+              .select("leader", "pair.first", "pair.second", "doc_id", "text"))
     links = written(placed.repartition(shuffle_width(spark), "leader", "first", "second")
                     .sortWithinPartitions("leader", "first", "second")
-                    .mapInArrow(_compare(percent), "a long, b long"), "links")
+                    .mapInArrow(_compare(size, percent, classes), "a long, b long"), "links")
     nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
     groups = connected_components(nodes, links)
     same = ["n_shingles", "sign_a", "sign_b"]

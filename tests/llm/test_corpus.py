@@ -17,6 +17,7 @@ from ledgerstar.llm import (
     byte_bpe, decontamination, jaccard_join, language_model, licenses, substring_dedup, token_files, toxicity,
     vector_search, web_archive,
 )
+from ledgerstar.llm.tables import compressed
 from ledgerstar.llm.words import find_words
 from ledgerstar.session import run_workspace
 
@@ -137,6 +138,18 @@ def test_stored_token_ids_take_less_room_than_two_bytes_each(spark):
     assert len(row["ids"]) < 2 * len(words)
 
 
+def test_groups_are_compared_from_their_texts(spark):
+    # Made-up texts: the first two differ in one word of sixty.
+    one = [f"w{i}" for i in range(60)]
+    texts = {7: one, 3: [*one[:-1], "other"], 5: [f"v{i}" for i in range(60)]}
+    rows = pa.RecordBatch.from_pydict({
+        "leader": [1] * 3, "first": [0] * 3, "second": [0] * 3, "doc_id": list(texts),
+        "text": [compressed(" ".join(t).encode()) for t in texts.values()]})
+    classes = spark.sparkContext.broadcast(np.zeros(jaccard_join.COUNTERS, np.uint8))
+    links = [b.to_pydict() for b in jaccard_join._compare(5, 75, classes)(iter([rows]))]
+    assert links == [{"a": [3], "b": [7]}]
+
+
 def bigram_score(tokens: list, words: Counter, pairs: Counter) -> float:
     """Log10 probability of a text by the definition of the model; None is a text's end."""
     mass, sums = sum(words.values()) + 0.1 * (len(words) + 1), []
