@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import duck_connection, spark_rows
 from ledgerstar.operators.merge import read_current
-from ledgerstar.plans import discovery, payers, profiling, warehouse
+from ledgerstar.plans import discovery, payers, profiling, sales, warehouse
 from ledgerstar.session import local_path, read_marker, run_workspace, write_marker
 from ledgerstar.sources.csv import read_csv
 from ledgerstar.sources.tables import EXTRACT_TABLES, read_table
@@ -203,3 +203,10 @@ def test_star_survives_repartitioning(spark, sf001):
     many = SalesStar(lines.repartition(13, "ct_num"), *masters)
     for name in ("family", "article", "customer", "date", "fact"):
         assert spark_rows(getattr(one, name)) == spark_rows(getattr(many, name))
+
+
+def test_first_lines_per_account_and_period(spark):
+    rows = [("a", True, 4), ("a", True, 2), ("a", False, 1), ("a", False, 9), ("b", False, 5), ("b", False, 6), (None, True, 7), (None, True, 8)]
+    lines = spark.createDataFrame(rows, "ct_num string, early boolean, row_pos long")
+    assert sorted(r["row_pos"] for r in sales.first_lines(lines, "early").collect()) == [1, 2, 5, 7]
+    assert sorted(r["row_pos"] for r in sales.first_lines(lines).collect()) == [1, 5, 7]
