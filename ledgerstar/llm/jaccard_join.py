@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -226,10 +225,11 @@ def distinct_groups(members: DataFrame) -> DataFrame:
     return members.join(groups.groupBy("n", "first", "print").agg(F.min("leader").alias("leader")).select("leader"), "leader")
 
 
-def in_some_group(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """``docs`` without most of those that ``members`` lacks, so that a join with it moves fewer texts.
+def packed_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``doc_id`` and compressed ``text``, without most documents that ``members`` lacks, so that a join with it moves fewer texts.
 
     The filter has a fixed size and lets a few more documents through as it fills, but never drops a member.
+    Documents are filtered where they are packed: a filter of its own would take a second Python worker per task.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     rows = (members.select((place + 1).alias("at")).groupBy(F.bitmap_bucket_number("at").alias("part"))
@@ -239,12 +239,15 @@ def in_some_group(docs: DataFrame, members: DataFrame) -> DataFrame:
         bits[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
     known = docs.sparkSession.sparkContext.broadcast(bits.reshape(-1))
 
-    @F.pandas_udf("boolean")
-    def listed(at: pd.Series) -> pd.Series:
-        at = at.to_numpy()
-        return pd.Series((known.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                at = int64s(part, "at")
+                part = part.filter(pa.array((known.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), binaries(compressed(x or b"") for x in part.column("text").to_pylist())], ["doc_id", "text"])
 
-    return docs.where(listed(place))
+    return texts(docs, place.alias("at")).mapInArrow(pack, "doc_id long, text binary")
 
 
 def _overlaps(tokens: np.ndarray, owner: np.ndarray, count: int, block: int = 4096) -> np.ndarray:
@@ -340,13 +343,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     per_doc = with_pieces(members, F.lit(1), GROUP_SIZE).groupBy("doc_id").agg(
         F.collect_list(F.struct("leader", "pieces")).alias("groups"))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), binaries(compressed(x or b"") for x in part.column("text").to_pylist())], ["doc_id", "text"])
-
-    placed = (in_some_group(texts(docs), members).mapInArrow(pack, "doc_id long, text binary").join(per_doc.hint("shuffle_hash"), "doc_id")
+    placed = (packed_members(docs, members).join(per_doc.hint("shuffle_hash"), "doc_id")
               .select("doc_id", "text", F.explode("groups").alias("g")).select("doc_id", "text", "g.leader", "g.pieces")
               .select("leader", F.explode(paired_pieces()).alias("pair"), "doc_id", "text")
               .select("leader", "pair.first", "pair.second", "doc_id", "text"))

@@ -30,6 +30,8 @@ TOXIC_FROM = 0.3
 #: Bytes of text scored at a time, and words whose scores a task remembers before it starts afresh.
 SLICE_BYTES = 1 << 20
 MOST_WORDS = 300_000
+#: New words whose n-grams are looked up at a time; each takes about a kilobyte meanwhile.
+WORDS_AT_ONCE = 8_000
 #: Letters, digits and all bytes beyond ASCII make words; other signs part them.
 _BREAKS = np.array([not (chr(b).isalnum() or b >= 0x80) for b in range(256)])
 
@@ -68,10 +70,11 @@ class Classifier:
 
     def words(self, words: list[bytes]) -> np.ndarray:
         """What each word adds to the log odds of a text made of it alone."""
-        if not words:
-            return np.zeros(0)
-        places, counts = word_grams(words)
-        return np.add.reduceat(self.weight[places], np.cumsum(counts) - counts) / counts
+        sums = [np.zeros(0)]
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            places, counts = word_grams(words[at:at + WORDS_AT_ONCE])
+            sums.append(np.add.reduceat(self.weight[places], np.cumsum(counts) - counts) / counts)
+        return np.concatenate(sums)
 
 
 def _sparse(texts_: pa.Array, table: WordTable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

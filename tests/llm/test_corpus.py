@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -296,3 +297,17 @@ def test_toxicity_knows_unseen_misspellings(spark):
     got = {r["doc_id"]: r["score"] for r in toxicity.score(spark.createDataFrame(new, "doc_id long, text string"), model).collect()}
     assert got[1] > 0.5 and got[2] > 0.5 and got[3] < 0.3 and got[4] == got[5]
     assert toxicity.keep_clean(table, model, 0.5).columns == table.columns
+
+
+def test_similar_groups_tasks_have_one_python_worker(spark, monkeypatch):
+    plans, write = [], jaccard_join.written
+
+    def noted(df, label):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return write(df, label)
+
+    monkeypatch.setattr(jaccard_join, "written", noted)
+    jaccard_join.similar_groups(spark.createDataFrame([(1, "river stone"), (2, "river stone")], "doc_id long, text string"))
+    # Joins and exchanges begin a new stage, or a new branch of the plan.
+    stages = [stage for plan in plans for stage in re.split("Exchange|Join", plan)]
+    assert max(len(re.findall(r"MapInArrow|EvalPython", stage)) for stage in stages) == 1
